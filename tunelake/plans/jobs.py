@@ -468,3 +468,117 @@ def bike_trip_summary(spark: SparkSession, root: str) -> DataFrame:
     path = scratch_dir(spark, "bike-summary")
     write_parquet(summary, path)
     return spark.read.parquet(path)
+
+
+# ---------------------------------------------------------------- sources over the landing folder
+
+
+def _landing(spark: SparkSession, root: str) -> DataFrame:
+    return _t(spark, root, "landing_files")
+
+
+def song_json_tree_read(spark: SparkSession, root: str) -> DataFrame:
+    """Every song JSON record under the song folder, read with the fixed schema."""
+    from tunelake.sources import read_song_lines
+
+    return read_song_lines(_landing(spark, root))
+
+
+def song_json_stage_auto(spark: SparkSession, root: str) -> DataFrame:
+    """Song JSON records staged with keys matched ignoring case and blanks as null."""
+    from tunelake.sources import stage_song_lines
+
+    return stage_song_lines(_landing(spark, root))
+
+
+def log_json_stage_auto(spark: SparkSession, root: str) -> DataFrame:
+    """Log JSON lines staged with keys matched ignoring case and blanks as null."""
+    from tunelake.sources import stage_log_lines
+
+    return stage_log_lines(_landing(spark, root))
+
+
+def log_json_stage_paths(spark: SparkSession, root: str) -> DataFrame:
+    """Log JSON lines staged through the fixed key mapping, with start_time from ts."""
+    from tunelake.sources import stage_log_paths
+
+    return stage_log_paths(_landing(spark, root))
+
+
+def event_csv_read(spark: SparkSession, root: str) -> DataFrame:
+    """All event CSV files, typed by column position."""
+    from tunelake.sources import parse_event_csv_lines
+
+    return parse_event_csv_lines(_landing(spark, root))
+
+
+def landing_load_errors(spark: SparkSession, root: str) -> DataFrame:
+    """Log input that staging rejects, by file, line and column."""
+    from tunelake.sources import log_load_errors
+
+    return log_load_errors(_landing(spark, root))
+
+
+def log_json_schema_infer(spark: SparkSession, root: str) -> DataFrame:
+    """The type each top-level log key implies across all records."""
+    from tunelake.sources import infer_log_schema
+
+    return infer_log_schema(_landing(spark, root))
+
+
+def landing_file_manifest(
+    spark: SparkSession, root: str, prefix: str = "landing/log_data/", n: int | None = None,
+    storage_root: str = "s3://landing-bucket",
+) -> DataFrame:
+    """The JSON files under a prefix as a manifest, written as JSON and read back."""
+    from tunelake.session import scratch_dir
+    from tunelake.sources import file_manifest
+
+    manifest = file_manifest(_landing(spark, root), prefix, storage_root, n)
+    path = scratch_dir(spark, "manifest")
+    manifest.coalesce(1).write.mode("overwrite").json(path)
+    return spark.read.schema(manifest.schema).json(path)
+
+
+def song_file_list_load(spark: SparkSession, root: str, paths: list[str] | None = None) -> DataFrame:
+    """Song records of an explicit list of files in one scan; by default every listed song file."""
+    from tunelake.sources import file_manifest, read_song_files
+
+    lines = _landing(spark, root)
+    if paths is None:
+        listed = file_manifest(lines, "landing/song_data/", "").select("path")
+    else:
+        listed = spark.createDataFrame([(p,) for p in paths], "path string")
+    return read_song_files(lines, listed)
+
+
+def log_batches_union(spark: SparkSession, root: str) -> DataFrame:
+    """The stored log and the landing batch merged into one staged log without identical rows."""
+    from tunelake.sources import stage_log_lines, stage_log_table
+
+    stored = stage_log_table(_events(spark, root))
+    batch = stage_log_lines(_landing(spark, root))
+    return stored.unionByName(batch).distinct()
+
+
+def log_day_backfill(spark: SparkSession, root: str, run_dates: list[str] | None = None) -> DataFrame:
+    """Load the landing log by run date into a staged table partitioned by date.
+
+    Without dates the whole prefix is loaded, each file under its own date; then the
+    latest date is loaded again, which replaces only that date's partition.  The stored
+    table is returned.
+    """
+    from tunelake.plans.backfill import load_log_day
+    from tunelake.session import scratch_dir
+
+    lines = _landing(spark, root)
+    target = scratch_dir(spark, "log-backfill")
+    if run_dates:
+        for d in run_dates:
+            load_log_day(lines, target, d)
+    else:
+        load_log_day(lines, target, None)
+        latest = spark.read.parquet(target).agg(F.max("run_date")).first()[0]
+        if latest is not None:
+            load_log_day(lines, target, latest.isoformat())
+    return spark.read.parquet(target)

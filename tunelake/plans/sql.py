@@ -381,6 +381,132 @@ UNION ALL SELECT 'artists', (SELECT count(*) FROM (SELECT DISTINCT * FROM ar))
 UNION ALL SELECT 'time', (SELECT count(DISTINCT ts) FROM staged_events WHERE page = 'NextSong' AND ts IS NOT NULL)"""
 
 
+# ---------------------------------------------------------------- landing sources
+
+
+def _files(prefix: str, exts: tuple[str, ...] = (".json",)) -> str:
+    ends = " OR ".join(f"ends_with(path, '{e}')" for e in exts)
+    return (f"starts_with(path, '{prefix}') AND ({ends}) AND NOT regexp_matches(path, '(^|/)\\.')")
+
+
+_OBJECT = "coalesce(CASE WHEN json_valid(line) THEN json_type(line) = 'OBJECT' END, false)"
+
+
+def _exact(key: str, kind: str) -> str:
+    path = f"'$.\"{key}\"'"
+    if kind == "string":
+        return f"json_extract_string(line, {path})"
+    if kind == "double":
+        return (f"CASE WHEN json_type(line, {path}) IN ('BIGINT', 'UBIGINT', 'DOUBLE') "
+                f"THEN CAST(json_extract(line, {path}) AS DOUBLE) END")
+    return (f"CASE WHEN json_type(line, {path}) IN ('BIGINT', 'UBIGINT') "
+            f"THEN TRY_CAST(json_extract(line, {path}) AS {kind.upper()}) END")
+
+
+def _ci_text(key: str) -> str:
+    k = (f"CASE WHEN list_contains(json_keys(line), '{key}') THEN '{key}' "
+         f"ELSE list_filter(json_keys(line), lambda x: lower(x) = '{key.lower()}')[1] END")
+    return f"json_extract_string(line, '$.\"' || ({k}) || '\"')"
+
+
+def _convert(text: str, kind: str) -> str:
+    t = _blank_null(text)
+    if kind == "string":
+        return t
+    if kind == "double":
+        return f"TRY_CAST({t} AS DOUBLE)"
+    return f"coalesce(TRY_CAST({t} AS {kind.upper()}), TRY_CAST(TRY_CAST({t} AS DOUBLE) AS {kind.upper()}))"
+
+
+_SONG_FIELDS = [("num_songs", "integer"), ("artist_id", "string"), ("artist_latitude", "double"),
+                ("artist_longitude", "double"), ("artist_location", "string"), ("artist_name", "string"),
+                ("song_id", "string"), ("title", "string"), ("duration", "double"), ("year", "integer")]
+
+_LOG_FIELDS = [("artist", "artist", "string"), ("auth", "auth", "string"), ("firstName", "first_name", "string"),
+               ("gender", "gender", "string"), ("itemInSession", "item_in_session", "integer"),
+               ("lastName", "last_name", "string"), ("length", "length", "double"), ("level", "level", "string"),
+               ("location", "location", "string"), ("method", "method", "string"), ("page", "page", "string"),
+               ("registration", "registration", "double"), ("sessionId", "session_id", "integer"),
+               ("song", "song", "string"), ("status", "status", "integer"), ("ts", "ts", "bigint"),
+               ("userAgent", "user_agent", "string"), ("userId", "user_id", "integer")]
+
+_SONG_FILES = f"SELECT path, line_no, line FROM landing_files WHERE {_files('landing/song_data/')}"
+_LOG_FILES = f"SELECT path, line_no, line FROM landing_files WHERE {_files('landing/log_data/')}"
+
+SONG_JSON_TREE_READ = f"""SELECT {', '.join(f'{_exact(k, t)} AS {k}' for k, t in _SONG_FIELDS)}, path AS file_path
+FROM ({_SONG_FILES}) WHERE {_OBJECT}"""
+
+SONG_FILE_LIST_LOAD = SONG_JSON_TREE_READ
+
+SONG_JSON_STAGE_AUTO = f"""SELECT {', '.join(f'{_convert(_ci_text(k), t)} AS {k}' for k, t in _SONG_FIELDS)},
+  path AS file_path
+FROM ({_SONG_FILES}) WHERE {_OBJECT}"""
+
+_STAGE_AUTO_COLS = ", ".join(f"{_convert(_ci_text(raw), t)} AS {staged}" for raw, staged, t in _LOG_FIELDS)
+
+LOG_JSON_STAGE_AUTO = f"SELECT {_STAGE_AUTO_COLS} FROM ({_LOG_FILES}) WHERE {_OBJECT}"
+
+LOG_JSON_STAGE_PATHS = f"""SELECT {', '.join(
+    f"{_convert(f'json_extract_string(line, {chr(39)}$.{raw}{chr(39)})', t)} AS {staged}"
+    for raw, staged, t in _LOG_FIELDS if raw != 'ts')},
+  epoch_ms({_convert("json_extract_string(line, '$.ts')", 'bigint')}) AS start_time
+FROM ({_LOG_FILES}) WHERE {_OBJECT}"""
+
+_NUMERIC_KEYS = [(raw.lower(), staged, t) for raw, staged, t in _LOG_FIELDS if t != "string"]
+_KEY_COLUMN = "CASE " + " ".join(f"WHEN lower(key) = '{low}' THEN '{staged}'" for low, staged, _ in _NUMERIC_KEYS) + " END"
+_KEY_BAD = "CASE " + " ".join(
+    f"WHEN lower(key) = '{low}' THEN {_convert('txt', t)} IS NULL" for low, _, t in _NUMERIC_KEYS) + " END"
+
+LANDING_LOAD_ERRORS = f"""WITH f AS ({_LOG_FILES}),
+entries AS (SELECT path, line_no, line, unnest(CASE WHEN {_OBJECT} THEN json_keys(line) END) AS key FROM f),
+vals AS (SELECT *, json_extract_string(line, '$."' || key || '"') AS txt,
+  json_extract(line, '$."' || key || '"') AS raw FROM entries)
+SELECT path, line_no, NULL::VARCHAR AS column_name, NULL::VARCHAR AS raw_value, 'malformed' AS reason,
+  substring(line, 1, 1024) AS line_text FROM f WHERE NOT ({_OBJECT})
+UNION ALL
+SELECT path, line_no, {_KEY_COLUMN} AS column_name, CAST(raw AS VARCHAR) AS raw_value, 'bad value' AS reason,
+  substring(line, 1, 1024) AS line_text
+FROM vals WHERE ({_KEY_COLUMN}) IS NOT NULL AND {_blank_null('txt')} IS NOT NULL AND {_KEY_BAD}"""
+
+LOG_JSON_SCHEMA_INFER = f"""WITH entries AS (SELECT line, unnest(CASE WHEN {_OBJECT} THEN json_keys(line) END) AS key FROM ({_LOG_FILES})),
+kinds AS (SELECT key, json_type(line, '$."' || key || '"') AS kind FROM entries),
+agg AS (SELECT key AS column_name, count(*) AS records, count(*) FILTER (WHERE kind <> 'NULL') AS non_null,
+  count(*) FILTER (WHERE kind IN ('BIGINT', 'UBIGINT')) AS n_int, count(*) FILTER (WHERE kind = 'DOUBLE') AS n_frac,
+  count(*) FILTER (WHERE kind = 'BOOLEAN') AS n_bool, count(*) FILTER (WHERE kind = 'OBJECT') AS n_obj
+  FROM kinds GROUP BY 1)
+SELECT column_name, CASE WHEN non_null > 0 AND n_int = non_null THEN 'bigint'
+  WHEN non_null > 0 AND n_int + n_frac = non_null THEN 'double'
+  WHEN non_null > 0 AND n_bool = non_null THEN 'boolean'
+  WHEN non_null > 0 AND n_obj = non_null THEN 'struct' ELSE 'string' END AS data_type, records, non_null
+FROM agg"""
+
+LANDING_FILE_MANIFEST = f"""SELECT path, count(*) AS line_count, CAST(sum(strlen(line) + 1) AS BIGINT) AS bytes,
+  's3://landing-bucket/' || path AS url
+FROM landing_files WHERE {_files('landing/log_data/')} GROUP BY path"""
+
+_STORED_STAGED = ", ".join(
+    (f"try_cast({_blank_null('userId')} AS INTEGER) AS user_id" if raw == "userId"
+     else f"{_blank_null(raw)} AS {staged}" if t == "string" else f"CAST({raw} AS {t.upper()}) AS {staged}")
+    for raw, staged, t in _LOG_FIELDS)
+
+LOG_BATCHES_UNION = f"""SELECT DISTINCT * FROM (
+  SELECT {_STORED_STAGED} FROM listen_events
+  UNION ALL
+  SELECT {_STAGE_AUTO_COLS} FROM ({_LOG_FILES}) WHERE {_OBJECT})"""
+
+_DAY_FILE = "'(\\d{4})/(\\d{2})/(\\d{4}-\\d{2}-\\d{2})[^/]*\\.json$'"
+
+LOG_DAY_BACKFILL = f"""SELECT {_STAGE_AUTO_COLS}, CAST(regexp_extract(path, {_DAY_FILE}, 3) AS DATE) AS run_date
+FROM ({_LOG_FILES}) WHERE {_OBJECT} AND regexp_matches(path, {_DAY_FILE})"""
+
+STAGING_LOAD_GUARD = f"""WITH counts AS ({WAREHOUSE_STAR_BUILD})
+SELECT 1 AS run_no, table_name, CASE WHEN starts_with(table_name, 'staging') THEN 'loaded' ELSE 'filled' END AS action,
+  row_count FROM counts
+UNION ALL
+SELECT 2, table_name, CASE WHEN starts_with(table_name, 'staging') THEN 'skipped' ELSE 'reset' END, row_count
+FROM counts"""
+
+
 def reference_sql() -> dict[str, str]:
     """Every job that has reference SQL, by job name."""
     return {name.lower(): value for name, value in globals().items()
