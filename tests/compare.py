@@ -74,8 +74,11 @@ def assert_same(df, con, sql: str) -> None:
     assert [c.lower() for c in df.columns] == [c.lower() for c in cols], (df.columns, cols)
     got = spark_rows(df)
     if not rows_equal(got, expected):
-        missing = [r for r in expected if r not in set(got)][:5]
-        extra = [r for r in got if r not in set(expected)][:5]
+        from collections import Counter
+
+        g, e = Counter(got), Counter(expected)
+        missing = list((e - g).keys())[:5]
+        extra = list((g - e).keys())[:5]
         raise AssertionError(
             f"rows differ: spark {len(got)} vs duckdb {len(expected)}\nmissing: {missing}\nextra: {extra}"
         )

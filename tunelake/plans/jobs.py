@@ -582,3 +582,179 @@ def log_day_backfill(spark: SparkSession, root: str, run_dates: list[str] | None
         if latest is not None:
             load_log_day(lines, target, latest.isoformat())
     return spark.read.parquet(target)
+
+
+# ---------------------------------------------------------------- stored star schema
+
+
+def _store(spark: SparkSession, prefix: str):
+    from tunelake.plans.store import TableStore
+    from tunelake.session import scratch_dir
+
+    location = scratch_dir(spark, prefix)
+    return TableStore(spark, _database_name(prefix.replace("-", "_"), location), location)
+
+
+def lake_star_build(spark: SparkSession, root: str) -> DataFrame:
+    """Rebuild the star schema as partitioned Parquet folders and return the stored songplays."""
+    from tunelake.plans.loads import read_lake_table, write_lake
+    from tunelake.session import scratch_dir
+
+    out = scratch_dir(spark, "lake")
+    write_lake(_events(spark, root), _catalog(spark, root), out)
+    return read_lake_table(spark, out, "songplays")
+
+
+def dimension_load(spark: SparkSession, root: str, mode: str = "replace") -> DataFrame:
+    """Load each built dimension into a fresh catalog database and report the row counts."""
+    from tunelake.plans.loads import load_report, load_table
+
+    events, catalog = _events(spark, root), _catalog(spark, root)
+    store = _store(spark, "dims")
+    dims = {"users": star.build_users(events), "songs": star.build_songs(catalog),
+            "artists": star.build_artists(catalog), "time": star.build_time(events)}
+    return load_report(spark, [load_table(store, name, rows, mode) for name, rows in dims.items()])
+
+
+def fact_load(spark: SparkSession, root: str, mode: str = "replace") -> DataFrame:
+    """Load the songplays fact into freshly reset star tables and report counts before and after."""
+    from tunelake.plans.loads import load_report, load_table, reset_star_tables
+
+    store = _store(spark, "facts")
+    reset_star_tables(store)
+    rows = star.build_songplays(_events(spark, root), _catalog(spark, root))
+    return load_report(spark, [load_table(store, "songplays", rows, mode, if_missing="skip")])
+
+
+def star_tables_reset(spark: SparkSession, root: str) -> DataFrame:
+    """Drop and recreate the five star tables empty; users held the prior dimension before."""
+    from tunelake.plans.loads import describe_tables, reset_star_tables
+
+    store = _store(spark, "reset")
+    store.write(_t(spark, root, "user_dim_prior"), "users")
+    reset_star_tables(store)
+    reset_star_tables(store)
+    for t in ("users", "songs", "artists", "time", "songplays"):
+        if not store.is_empty(t):
+            raise RuntimeError(f"{t} is not empty after the reset")
+    return describe_tables(store, ["users", "songs", "artists", "time", "songplays"])
+
+
+def session_table_keyed_write(spark: SparkSession, root: str, buckets: int | None = None) -> DataFrame:
+    """Store the session-item table bucketed by session and sorted by item; return it read back."""
+    from tunelake.plans.loads import write_keyed
+
+    store = _store(spark, "keyed")
+    n = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return write_keyed(store, queries.song_in_session(_events(spark, root)), "song_in_session",
+                       ["session_id"], ["item_in_session"], n)
+
+
+def session_query_tables(spark: SparkSession, root: str, buckets: int | None = None) -> DataFrame:
+    """Build and store the three key-addressed query tables; report their keys and row counts."""
+    from tunelake.plans.loads import write_keyed
+
+    events = _events(spark, root)
+    store = _store(spark, "query-tables")
+    n = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    specs = [
+        ("song_in_session", queries.song_in_session(events), ["session_id"], ["item_in_session"]),
+        ("session_playlist", queries.session_playlist(events), ["session_id", "user_id"], ["item_in_session"]),
+        ("song_listeners", queries.song_listeners(events), ["song_title"], ["user_id"]),
+    ]
+    rows = []
+    for name, df, part, clus in specs:
+        stored = write_keyed(store, df, name, part, clus, n)
+        rows.append((name, ",".join(part), ",".join(clus), stored.count()))
+    return spark.createDataFrame(rows, "table_name string, partition_key string, clustering_key string, row_count bigint")
+
+
+def table_statistics_refresh(spark: SparkSession, root: str) -> DataFrame:
+    """Register the log as a catalog table, store its column statistics and report exact ones."""
+    store = _store(spark, "stats")
+    path = f"{root.rstrip('/')}/listen_events.parquet"
+    spark.catalog.createTable(store.name("listen_events"), path=path, source="parquet")
+    store.analyze("listen_events")
+    return quality.column_statistics(store.read("listen_events"))
+
+
+def songplays_relational_load(spark: SparkSession, root: str, url: str | None = None) -> DataFrame:
+    """Insert the fact into a relational table over JDBC (twice: the rerun adds nothing); read it back."""
+    from tunelake.plans.loads import derby_memory_url, jdbc_insert_new
+
+    target = url or derby_memory_url()
+    rows = star.build_songplays(_events(spark, root), _catalog(spark, root))
+    jdbc_insert_new(rows, target, "songplays", "songplay_id")
+    return jdbc_insert_new(rows, target, "songplays", "songplay_id")
+
+
+def event_extract_csv(spark: SparkSession, root: str) -> DataFrame:
+    """Write the flat event extract as one quoted CSV and return it read back."""
+    from tunelake.plans.loads import write_event_extract
+    from tunelake.session import scratch_dir
+
+    return write_event_extract(_events(spark, root), scratch_dir(spark, "extract"))
+
+
+def songplays_idempotent_append(spark: SparkSession, root: str, first_load_until: str = "2018-11-30") -> DataFrame:
+    """Two loads into one fact (files up to a date, then all, twice) without adding a play twice."""
+    from tunelake.plans.loads import append_new_plays, matched_play_rows
+
+    rows = matched_play_rows(_events(spark, root), _catalog(spark, root))
+    file_date = F.to_date(F.regexp_extract("src_file", r"(\d{4}-\d{2}-\d{2})", 1))
+    store = _store(spark, "append")
+    append_new_plays(store, "songplays", rows.where(file_date <= F.lit(first_load_until).cast("date")))
+    append_new_plays(store, "songplays", rows)
+    append_new_plays(store, "songplays", rows)
+    return store.read("songplays")
+
+
+def songplays_month_rebuild(spark: SparkSession, root: str, year: int = 2018, month: int = 11) -> DataFrame:
+    """Build the month-partitioned fact, rebuild one month in place and return that month."""
+    from tunelake.plans.loads import rebuild_months
+    from tunelake.schemas import FACT_COLUMNS
+    from tunelake.session import scratch_dir
+
+    events, catalog = _events(spark, root), _catalog(spark, root)
+    target = scratch_dir(spark, "fact-months")
+    rebuild_months(events, catalog, target, None)
+    rebuild_months(events, catalog, target, [(year, month)])
+    stored = spark.read.parquet(target).where((F.col("year") == year) & (F.col("month") == month))
+    return stored.select(*FACT_COLUMNS, F.col("year").cast("int"), F.col("month").cast("int"))
+
+
+def star_upsert_merge(spark: SparkSession, root: str) -> DataFrame:
+    """Merge the catalogue and log into a star schema holding the prior users; return users."""
+    from tunelake.plans.loads import merge_batch, reset_star_tables
+
+    events, catalog = _events(spark, root), _catalog(spark, root)
+    store = _store(spark, "merge")
+    reset_star_tables(store)
+    store.write(_t(spark, root, "user_dim_prior"), "users")
+    merge_batch(store, events, catalog)
+    merge_batch(store, events, catalog)
+    return store.read("users")
+
+
+def quality_dashboard(spark: SparkSession, root: str) -> DataFrame:
+    """The numbers behind the warehouse quality dashboard, one row per (panel, item)."""
+    events, catalog = _events(spark, root), _catalog(spark, root)
+    counts = warehouse_counts(events, catalog).select(
+        F.lit("table_counts").alias("panel"), F.col("table_name").alias("item"), F.col("row_count").alias("value"))
+    dup = quality.duplicate_artist_titles(catalog).select(
+        F.lit("duplicate_titles").alias("panel"),
+        F.concat_ws(" - ", F.coalesce("artist_name", F.lit("(none)")), F.coalesce("title", F.lit("(none)"))).alias("item"),
+        F.col("title_count").alias("value"))
+    loc = quality.missing_artist_locations(catalog, star.build_artists(catalog))
+    loc = loc.select(F.lit("missing_locations").alias("panel"), F.explode(F.array(
+        F.struct(F.lit("all_artists").alias("item"), F.col("all_artists").alias("value")),
+        F.struct(F.lit("song_rows_without_location").alias("item"), F.col("song_rows_without_location").alias("value")),
+        F.struct(F.lit("artists_without_location").alias("item"), F.col("artists_without_location").alias("value")),
+    )).alias("s")).select("panel", "s.item", "s.value")
+    fun = quality.play_match_funnel(events, catalog)
+    fun = fun.select(F.lit("match_funnel").alias("panel"), F.explode(F.array(*[
+        F.struct(F.lit(c).alias("item"), F.col(c).alias("value"))
+        for c in ("all_events", "plays", "title_match_rows", "matched_plays")])).alias("s")).select("panel", "s.item", "s.value")
+    top = queries.top_songs(star.songplay_rows(events, catalog), star.build_songs(catalog), star.build_artists(catalog))
+    top = top.select(F.lit("top_songs").alias("panel"), F.col("title").alias("item"), F.col("played").alias("value"))
+    return counts.unionByName(dup).unionByName(loc).unionByName(fun).unionByName(top)

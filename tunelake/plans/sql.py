@@ -507,6 +507,105 @@ SELECT 2, table_name, CASE WHEN starts_with(table_name, 'staging') THEN 'skipped
 FROM counts"""
 
 
+# ---------------------------------------------------------------- stored tables
+
+LAKE_STAR_BUILD = SONGPLAYS_FACT
+
+SONGPLAYS_RELATIONAL_LOAD = SONGPLAYS_FACT
+
+SESSION_TABLE_KEYED_WRITE = SONG_IN_SESSION
+
+STAR_UPSERT_MERGE = USERS_LEVEL_UPSERT
+
+DIMENSION_LOAD = f"""WITH {USERS_CTE}, {SONGS_CTE}, {ARTISTS_CTE}, {TIME_CTE}
+SELECT 'users' AS table_name, 'replace' AS mode, false AS existed, 0::BIGINT AS rows_before,
+  count(*) AS rows_written, count(*) AS rows_after FROM users_dim
+UNION ALL SELECT 'songs', 'replace', false, 0, count(*), count(*) FROM songs_dim
+UNION ALL SELECT 'artists', 'replace', false, 0, count(*), count(*) FROM artists_dim
+UNION ALL SELECT 'time', 'replace', false, 0, count(*), count(*) FROM time_dim"""
+
+FACT_LOAD = f"""WITH {FACT_ROWS_CTE}
+SELECT 'songplays' AS table_name, 'replace' AS mode, true AS existed, 0::BIGINT AS rows_before,
+  count(*) AS rows_written, count(*) AS rows_after FROM fact_rows"""
+
+# The declared star tables: (table, position, column, type, required).
+_DECLARED = [
+    ("users", 1, "user_id", "int", True), ("users", 2, "first_name", "string", False),
+    ("users", 3, "last_name", "string", False), ("users", 4, "gender", "string", False),
+    ("users", 5, "level", "string", False),
+    ("songs", 1, "song_id", "string", True), ("songs", 2, "title", "string", True),
+    ("songs", 3, "artist_id", "string", False), ("songs", 4, "year", "int", False),
+    ("songs", 5, "duration", "double", False),
+    ("artists", 1, "artist_id", "string", True), ("artists", 2, "name", "string", True),
+    ("artists", 3, "location", "string", False), ("artists", 4, "latitude", "double", False),
+    ("artists", 5, "longitude", "double", False),
+    ("time", 1, "start_time", "timestamp", True), ("time", 2, "hour", "int", False),
+    ("time", 3, "day", "int", False), ("time", 4, "week", "int", False), ("time", 5, "month", "int", False),
+    ("time", 6, "year", "int", False), ("time", 7, "weekday", "int", False),
+    ("songplays", 1, "songplay_id", "bigint", True), ("songplays", 2, "start_time", "timestamp", True),
+    ("songplays", 3, "user_id", "int", True), ("songplays", 4, "level", "string", False),
+    ("songplays", 5, "song_id", "string", True), ("songplays", 6, "artist_id", "string", True),
+    ("songplays", 7, "session_id", "int", False), ("songplays", 8, "location", "string", False),
+    ("songplays", 9, "user_agent", "string", False),
+]
+
+STAR_TABLES_RESET = ("SELECT * FROM (VALUES " + ", ".join(
+    f"('{t}', {p}, '{c}', '{d}', {str(r).lower()})" for t, p, c, d, r in _DECLARED)
+    + ") AS v(table_name, position, column_name, data_type, required)")
+
+
+def _column_stats(col: str, text: bool) -> str:
+    length = f"CAST(max(length({col})) AS INTEGER)" if text else "CAST(NULL AS INTEGER)"
+    return (f"SELECT '{col}' AS column_name, count(*) AS row_count, count(*) FILTER (WHERE {col} IS NULL) AS null_count, "
+            f"count(DISTINCT {col}) AS distinct_count, {length} AS max_length FROM listen_events")
+
+
+_TEXT_LOG = {"artist", "auth", "firstName", "gender", "lastName", "level", "location", "method", "page", "song",
+             "userAgent", "userId", "src_file"}
+
+TABLE_STATISTICS_REFRESH = "\nUNION ALL ".join(_column_stats(c, c in _TEXT_LOG) for c in _LOG_COLUMNS)
+
+EVENT_EXTRACT_CSV = f"""SELECT {', '.join(
+    f"NULLIF({c}, '') AS {c}" if c in _TEXT_LOG else c
+    for c in ['artist', 'firstName', 'gender', 'itemInSession', 'lastName', 'length', 'level', 'location',
+              'sessionId', 'song', 'userId'])}
+FROM {_EXTRACT}"""
+
+SESSION_QUERY_TABLES = f"""SELECT 'song_in_session' AS table_name, 'session_id' AS partition_key,
+  'item_in_session' AS clustering_key, count(*) AS row_count FROM ({SONG_IN_SESSION})
+UNION ALL SELECT 'session_playlist', 'session_id,user_id', 'item_in_session', count(*) FROM ({SESSION_PLAYLIST})
+UNION ALL SELECT 'song_listeners', 'song_title', 'user_id', count(*) FROM ({SONG_LISTENERS})"""
+
+_MATCHED_WITH_FILE = f"""matched AS (
+  SELECT epoch_ms(e.ts) AS start_time, try_cast(e.userId AS INTEGER) AS user_id, e.level, c.song_id,
+    c.artist_id, e.sessionId AS session_id, e.location, e.userAgent AS user_agent, e.src_file
+  FROM listen_events e JOIN song_catalog c ON e.song = c.title AND e.artist = c.artist_name
+  WHERE e.page = 'NextSong' AND c.song_id IS NOT NULL AND c.artist_id IS NOT NULL AND e.ts IS NOT NULL
+    AND try_cast(e.userId AS INTEGER) IS NOT NULL)"""
+
+_NK = "start_time, session_id, user_id, song_id, artist_id"
+_NK_ORDER = ", ".join(f"{c} NULLS FIRST" for c in _NK.split(", "))
+
+SONGPLAYS_IDEMPOTENT_APPEND = f"""WITH {_MATCHED_WITH_FILE},
+picked AS (SELECT * EXCLUDE (rn) FROM (SELECT *, row_number() OVER (PARTITION BY {_NK} ORDER BY
+    src_file NULLS FIRST, level NULLS FIRST, location NULLS FIRST, user_agent NULLS FIRST) AS rn FROM matched) WHERE rn = 1),
+first_keys AS (SELECT DISTINCT {_NK} FROM matched
+  WHERE CAST(regexp_extract(src_file, '(\d{{4}}-\d{{2}}-\d{{2}})', 1) AS DATE) <= DATE '2018-11-30'),
+load1 AS (SELECT p.* FROM picked p JOIN first_keys k USING ({_NK})),
+load2 AS (SELECT p.* FROM picked p ANTI JOIN first_keys k USING ({_NK})),
+n1 AS (SELECT count(*) AS n FROM load1)
+SELECT CAST(row_number() OVER (ORDER BY {_NK_ORDER}) AS BIGINT) AS songplay_id,
+  start_time, user_id, level, song_id, artist_id, session_id, location, user_agent FROM load1
+UNION ALL
+SELECT CAST((SELECT n FROM n1) + row_number() OVER (ORDER BY {_NK_ORDER}) AS BIGINT),
+  start_time, user_id, level, song_id, artist_id, session_id, location, user_agent FROM load2"""
+
+SONGPLAYS_MONTH_REBUILD = f"""WITH {FACT_ROWS_CTE}
+SELECT CAST((2018 * 12 + 10) * 1099511627776 + row_number() OVER (ORDER BY {_FACT_ORDER}) AS BIGINT) AS songplay_id,
+  *, 2018 AS year, 11 AS month
+FROM fact_rows WHERE year(start_time) = 2018 AND month(start_time) = 11"""
+
+
 def reference_sql() -> dict[str, str]:
     """Every job that has reference SQL, by job name."""
     return {name.lower(): value for name, value in globals().items()

@@ -19,6 +19,7 @@ from pyspark.sql import types as T
 from tunelake.functions import blank_to_null, to_int
 from tunelake.operators import remove_duplicates
 from tunelake.plans.star import PLAY_PAGE
+from tunelake.plans.store import TableStore
 
 STAGING = ("staging_events", "staging_songs")
 ANALYTICS = ("songplays", "users", "songs", "artists", "time")
@@ -103,43 +104,9 @@ class WarehouseRun:
     steps: list[tuple[int, str, float]] = field(default_factory=list)
 
 
-class Warehouse:
+class Warehouse(TableStore):
     """A catalog database holding staging, star and run-log tables."""
 
-    def __init__(self, spark: SparkSession, database: str, location: str):
-        self.spark = spark
-        self.db = database
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION '{location}'")
-
-    def name(self, table: str) -> str:
-        return f"{self.db}.{table}"
-
-    def exists(self, table: str) -> bool:
-        return self.spark.catalog.tableExists(self.name(table))
-
-    def is_empty(self, table: str) -> bool:
-        return (not self.exists(table)) or self.spark.table(self.name(table)).isEmpty()
-
-    def write(self, df: DataFrame, table: str) -> None:
-        df.write.mode("overwrite").format("parquet").saveAsTable(self.name(table))
-
-    def replace_from_self(self, table: str, transform) -> None:
-        """Rewrite a table from itself: write a new table, then swap names.
-
-        A table cannot be overwritten by a query that reads it, so the result goes to a
-        new table that then takes the old name.
-        """
-        new = f"{table}__next"
-        self.write(transform(self.spark.table(self.name(table))), new)
-        self.spark.sql(f"DROP TABLE {self.name(table)}")
-        self.spark.sql(f"ALTER TABLE {self.name(new)} RENAME TO {self.name(table)}")
-
-    def analyze(self, table: str) -> None:
-        self.spark.sql(f"ANALYZE TABLE {self.name(table)} COMPUTE STATISTICS FOR ALL COLUMNS")
-
-    def count(self, table: str) -> int:
-        return self.spark.table(self.name(table)).count()
-
     def next_run_no(self) -> int:
         if not self.exists("run_log"):
             return 1
