@@ -586,7 +586,7 @@ _MATCHED_WITH_FILE = f"""matched AS (
 _NK = "start_time, session_id, user_id, song_id, artist_id"
 _NK_ORDER = ", ".join(f"{c} NULLS FIRST" for c in _NK.split(", "))
 
-SONGPLAYS_IDEMPOTENT_APPEND = f"""WITH {_MATCHED_WITH_FILE},
+SONGPLAYS_IDEMPOTENT_APPEND = rf"""WITH {_MATCHED_WITH_FILE},
 picked AS (SELECT * EXCLUDE (rn) FROM (SELECT *, row_number() OVER (PARTITION BY {_NK} ORDER BY
     src_file NULLS FIRST, level NULLS FIRST, location NULLS FIRST, user_agent NULLS FIRST) AS rn FROM matched) WHERE rn = 1),
 first_keys AS (SELECT DISTINCT {_NK} FROM matched
