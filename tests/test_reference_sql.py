@@ -20,3 +20,26 @@ def con(sf001):
 def test_job_matches_reference_sql(spark, sf001, con, name, sql):
     df = getattr(jobs, name)(spark, sf001)
     assert_same(df, con, sql)
+
+
+ODD_CASES = [
+    "artists_dimension", "catalog_duplicate_keys", "catalog_remove_duplicates", "duplicate_artist_titles",
+    "event_log_dedupe", "fact_orphan_keys", "known_user_events", "landing_load_errors", "late_file_rows",
+    "log_json_stage_auto", "new_user_events", "play_match_exact", "play_match_pattern", "session_item_upsert",
+    "session_playlist", "session_summary", "song_in_session", "song_listeners", "songplays_exact_fact",
+    "songplays_fact", "songs_dimension", "time_dimension", "users_dimension", "users_insert_ignore",
+    "users_level_upsert",
+]
+
+
+@pytest.fixture(scope="module")
+def odd_root(data_root):
+    import os
+
+    return os.path.join(data_root, "odd")
+
+
+@pytest.mark.parametrize("name", ODD_CASES)
+def test_job_matches_reference_sql_on_odd_rows(spark, odd_root, name):
+    df = getattr(jobs, name)(spark, odd_root)
+    assert_same(df, duckdb_for(odd_root), reference_sql()[name])
