@@ -4,6 +4,8 @@ from tunelake.sources.csv_events import parse_event_csv_lines, read_event_csv
 from tunelake.sources.json_records import (
     infer_log_schema,
     log_load_errors,
+    read_log_json,
+    read_song_json,
     read_song_files,
     read_song_lines,
     stage_log_lines,
@@ -16,6 +18,6 @@ from tunelake.sources.manifest import file_manifest
 
 __all__ = [
     "file_manifest", "infer_log_schema", "input_files", "log_load_errors", "not_hidden",
-    "parse_event_csv_lines", "read_event_csv", "read_lines", "read_song_files", "read_song_lines",
+    "parse_event_csv_lines", "read_event_csv", "read_lines", "read_log_json", "read_song_json", "read_song_files", "read_song_lines",
     "stage_log_lines", "stage_log_paths", "stage_log_table", "stage_song_lines",
 ]
