@@ -7,8 +7,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tunelake.functions import blank_to_null, epoch_ms_to_timestamp
-from tunelake.plans.star import plays
+from tunelake.functions import blank_to_null
 from tunelake.schemas import REQUIRED
 
 
@@ -181,36 +180,31 @@ def duration_facts_by_year(catalog: DataFrame) -> DataFrame:
 
 
 def column_statistics(df: DataFrame) -> DataFrame:
-    """Per column: rows, nulls, exact distinct non-null values and, for text, the longest value."""
-    string_cols = {f.name for f in df.schema.fields if f.dataType.simpleString() == "string"}
-    aggs = [F.count(F.lit(1)).alias("_rows")]
-    for i, c in enumerate(df.columns):
-        aggs.append(F.count_if(F.col(c).isNull()).alias(f"_null{i}"))
-        aggs.append(F.countDistinct(F.col(c)).alias(f"_dist{i}"))
-        if c in string_cols:
-            aggs.append(F.max(F.length(F.col(c))).alias(f"_len{i}"))
-    wide = df.agg(*aggs)
-    entries = [
-        F.struct(
-            F.lit(c).alias("column_name"),
-            F.col(f"_null{i}").alias("null_count"),
-            F.col(f"_dist{i}").alias("distinct_count"),
-            (F.col(f"_len{i}") if c in string_cols else F.lit(None)).cast("int").alias("max_length"),
-        )
-        for i, c in enumerate(df.columns)
-    ]
-    return wide.select("_rows", F.explode(F.array(*entries)).alias("_s")).select(
-        F.col("_s.column_name"), F.col("_rows").alias("row_count"), F.col("_s.null_count"),
-        F.col("_s.distinct_count"), F.col("_s.max_length"),
-    )
-
+    """Per column: rows, nulls, exact distinct non-null values and, for text, the longest value.
 
-def play_time_text(ts_col: str = "ts"):
-    return F.date_format(epoch_ms_to_timestamp(ts_col), "yyyy-MM-dd HH:mm:ss.SSS")
+    Each column is its own single-distinct aggregate, so on columnar input every branch
+    reads one column and combines map-side; one aggregate with many distinct counts
+    would instead copy every row once per column.
+    """
+    string_cols = {f.name for f in df.schema.fields if f.dataType.simpleString() == "string"}
+    parts = []
+    for c in df.columns:
+        col = F.col(c)
+        longest = F.max(F.length(col)) if c in string_cols else F.lit(None)
+        parts.append(df.select(c).agg(
+            F.count(F.lit(1)).alias("row_count"),
+            F.count_if(col.isNull()).alias("null_count"),
+            F.countDistinct(col).alias("distinct_count"),
+            longest.cast("int").alias("max_length"),
+        ).select(F.lit(c).alias("column_name"), "row_count", "null_count", "distinct_count", "max_length"))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
 
 
 __all__ = [
     "QualityCheckFailed", "catalog_duplicate_keys", "column_statistics", "duplicate_artist_titles",
     "duration_facts_by_year", "has_rows", "missing_artist_locations", "null_audit", "orphan_keys",
-    "play_match_funnel", "plays", "quality_gate", "require_rows", "table_counts",
+    "play_match_funnel", "quality_gate", "require_rows", "table_counts",
 ]
