@@ -44,3 +44,10 @@ def scratch_dir(spark: SparkSession, name: str) -> str:
     """A new, unique folder for the outputs of one job run, beside the checkpoints."""
     root = checkpoint_root(spark).rstrip("/")
     return f"{root}/tunelake-out/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists, on whatever file system the path names."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)

@@ -16,6 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tunelake.functions import epoch_ms_to_timestamp
 from tunelake.plans import star
 from tunelake.schemas import LOG_RECORD, STAGED_LOG
+from tunelake.session import path_exists
 
 LOG_FILE_RECORD = T.StructType(LOG_RECORD.fields + [T.StructField("src_file", T.StringType())])
 
@@ -83,12 +84,7 @@ def dedupe_batch(batch: DataFrame, out: str, horizon_days: int = 4) -> None:
     spark = batch.sparkSession
     groups = _event_date(batch.groupBy(*_DEDUPE_KEY).agg(F.min("src_file").alias("src_file")))
     span = groups.agg(F.min("event_date"), F.max("event_date")).first()
-    try:
-        stored = spark.read.parquet(out)
-    except Exception as err:  # nothing written yet
-        if "PATH_NOT_FOUND" not in str(err) and "does not exist" not in str(err).lower():
-            raise
-        stored = None
+    stored = spark.read.parquet(out) if path_exists(spark, out) else None
     new = groups
     if stored is not None:
         near = F.col("event_date").isNull()
