@@ -77,7 +77,8 @@ def build_played_artists(catalog: DataFrame, events: DataFrame) -> DataFrame:
 
     An artist whose records differ (two locations) keeps one row per distinct tuple.
     """
-    played = plays(events).where(F.col("song").isNotNull())
+    # Distinct titles first: a hit song's plays collapse map-side before the shuffle.
+    played = plays(events).where(F.col("song").isNotNull()).select("song").distinct()
     rows = semi_join(artist_rows(catalog), played, "title", "song")
     return rows.drop("src_file", "title").distinct()
 

@@ -70,7 +70,7 @@ def fill_tables(staged_events: DataFrame, staged_songs: DataFrame) -> dict[str,
     )
     # Artists of song rows whose title was played.  The pairs with each play are not
     # formed: repeating a row per play only adds copies that de-duplication removes.
-    played = plays.where(F.col("song").isNotNull()).select(F.col("song").alias("_title"))
+    played = plays.where(F.col("song").isNotNull()).select(F.col("song").alias("_title")).distinct()
     artist_src = s.where(F.col("artist_id").isNotNull() & F.col("artist_name").isNotNull())
     artists = artist_src.join(played, artist_src["title"] == played["_title"], "left_semi").select(
         "artist_id", F.col("artist_name").alias("name"), F.col("artist_location").alias("location"),
