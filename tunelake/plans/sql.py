@@ -235,7 +235,7 @@ WHERE rn = 1"""
 
 SESSION_SUMMARY = f"""SELECT sessionId AS session_id, {_UID} AS user_id, count(*) AS events,
   count(*) FILTER (WHERE page = 'NextSong') AS plays, epoch_ms(min(ts)) AS first_event,
-  epoch_ms(max(ts)) AS last_event, (max(ts) - min(ts)) / 1000.0 AS seconds,
+  epoch_ms(max(ts)) AS last_event, CAST(max(ts) - min(ts) AS DOUBLE) / 1000 AS seconds,
   CAST(count(DISTINCT level) AS INTEGER) AS levels
 FROM listen_events WHERE {_UID} IS NOT NULL AND ts IS NOT NULL GROUP BY 1, 2"""
 
@@ -312,7 +312,7 @@ UNION ALL SELECT songplay_id, 'artists', artist_id FROM fact WHERE artist_id NOT
 UNION ALL SELECT songplay_id, 'users', CAST(user_id AS VARCHAR) FROM fact
   WHERE user_id NOT IN (SELECT user_id FROM users_dim)"""
 
-CATALOG_DUPLICATE_KEYS = """SELECT song_id, sum(n) AS occurrences, count(*) AS variants FROM (
+CATALOG_DUPLICATE_KEYS = """SELECT song_id, CAST(sum(n) AS BIGINT) AS occurrences, count(*) AS variants FROM (
   SELECT num_songs, artist_id, artist_latitude, artist_longitude, artist_location, artist_name, song_id, title,
     duration, year, count(*) AS n FROM song_catalog WHERE song_id IS NOT NULL GROUP BY ALL)
 GROUP BY song_id HAVING sum(n) > 1"""
