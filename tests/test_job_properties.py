@@ -85,3 +85,33 @@ def test_idempotent_append_and_month_rebuild(spark, sf001):
     assert month.select(*FACT_VALUES).exceptAll(expected).count() == 0
     assert expected.exceptAll(month.select(*FACT_VALUES)).count() == 0
     assert month.select("songplay_id").distinct().count() == month.count()
+
+
+def test_row_upsert_later_row_wins_in_any_split(spark):
+    from tunelake.operators import upsert_rows
+
+    cols = "sessionId int, itemInSession int, ts long, song string"
+    rows = [(14, 0, 1546214400000, "Nope"), (14, 0, 1546214460000, "alpha"), (15, 0, 5, "x")]
+    empty = spark.createDataFrame([], cols)
+    whole = upsert_rows(empty, spark.createDataFrame(rows, cols), ["sessionId", "itemInSession"], ["ts"])
+    split = upsert_rows(
+        upsert_rows(empty, spark.createDataFrame(rows[1:], cols), ["sessionId", "itemInSession"], ["ts"]),
+        spark.createDataFrame(rows[:1], cols), ["sessionId", "itemInSession"], ["ts"])
+    assert sorted(whole.collect()) == sorted(split.collect())
+    assert {(r.sessionId, r.song) for r in whole.collect()} == {(14, "alpha"), (15, "x")}
+
+
+def test_backfill_dates_in_any_order_equal_their_union(spark, sf001):
+    from tunelake.plans.backfill import day_files, load_log_day
+    from tunelake.sources import stage_log_lines
+
+    lines = spark.read.parquet(f"{sf001}/landing_files.parquet")
+    target = scratch_dir(spark, "backfill-test")
+    for d in ["2018-12-26", "2018-12-25", "2018-12-26"]:
+        load_log_day(lines, target, d)
+    stored = spark.read.parquet(target)
+    expected = stage_log_lines(day_files(lines, None), keep=("run_date",)).where(
+        F.col("run_date").isin("2018-12-25", "2018-12-26"))
+    cols = [c for c in expected.columns]
+    assert stored.count() == expected.count() > 0
+    assert stored.select(*cols).exceptAll(expected.select(*cols)).count() == 0
