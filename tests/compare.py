@@ -69,9 +69,17 @@ def rows_equal(got: list[tuple], expected: list[tuple]) -> bool:
     return len(got) == len(expected) and all(_close(a, b) for a, b in zip(got, expected))
 
 
+# Spark type names and the DuckDB types that hold the same values.
+SPARK_TO_DUCKDB = {"int": "INTEGER", "bigint": "BIGINT", "double": "DOUBLE", "string": "VARCHAR",
+                   "timestamp": "TIMESTAMP", "date": "DATE", "boolean": "BOOLEAN"}
+
+
 def assert_same(df, con, sql: str) -> None:
+    rel = con.sql(sql)
+    assert [c.lower() for c in df.columns] == [c.lower() for c in rel.columns], (df.columns, rel.columns)
+    spark_types = [SPARK_TO_DUCKDB.get(f.dataType.simpleString(), f.dataType.simpleString()) for f in df.schema.fields]
+    assert spark_types == [str(t) for t in rel.types], (spark_types, rel.types)
     cols, expected = duck_rows(con, sql)
-    assert [c.lower() for c in df.columns] == [c.lower() for c in cols], (df.columns, cols)
     got = spark_rows(df)
     if not rows_equal(got, expected):
         from collections import Counter
