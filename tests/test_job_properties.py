@@ -115,3 +115,22 @@ def test_backfill_dates_in_any_order_equal_their_union(spark, sf001):
     cols = [c for c in expected.columns]
     assert stored.count() == expected.count() > 0
     assert stored.select(*cols).exceptAll(expected.select(*cols)).count() == 0
+
+
+def test_batch_merge_twice_changes_no_table(spark, sf0001):
+    from tunelake.plans.loads import merge_batch, reset_star_tables
+
+    events = spark.read.parquet(f"{sf0001}/listen_events.parquet")
+    catalog = spark.read.parquet(f"{sf0001}/song_catalog.parquet")
+    store = TableStore(spark, "tunelake_merge_test", scratch_dir(spark, "merge-test"))
+    reset_star_tables(store)
+    store.write(spark.read.parquet(f"{sf0001}/user_dim_prior.parquet"), "users")
+    merge_batch(store, events, catalog)
+    tables = ("users", "songs", "artists", "time", "songplays")
+    first = {t: sorted(map(tuple, store.read(t).collect()), key=repr) for t in tables}
+    assert all(first[t] for t in tables)
+    merge_batch(store, events, catalog)
+    for t in tables:
+        assert sorted(map(tuple, store.read(t).collect()), key=repr) == first[t], t
+    ids = [r[0] for r in first["songplays"]]
+    assert len(set(ids)) == len(ids)
