@@ -13,6 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from itertools import combinations_with_replacement
+from operator import eq
 
 import numpy as np
 import pandas as pd
@@ -24,13 +25,13 @@ from tunelake.llm.rows import DOCUMENT, id_column, identity, slices, window_hash
 
 SYMBOLS, SPACE = b"#*$%&|<>", b" \t\n\v\f\r"
 CAPITALS = bytes(range(65, 91))
-COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_capitals"]
+COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_capitals", "n_twins"]
 #: The transformed statistics, each with the spread below which differences mean nothing.
-MEASURES = {"length": 1.0, "word_length": 0.25, "symbols": 0.6, "capitals": 0.5, "repeats": 0.25, "lines": 0.25}
+MEASURES = {"length": 1.0, "word_length": 0.25, "symbols": 0.6, "capitals": 0.5, "repeats": 0.25, "lines": 0.25, "twins": 0.15}
 #: Share of a group that the fit must describe, and how often it is refitted.
 CORE, REFITS = 0.75, 4
-#: Squared distance beyond which a document is rejected: one in ten million if all were normal.
-FARTHEST = 42.7
+#: Squared distance beyond which a document is rejected: one in a thousand if all were normal.
+FARTHEST = 24.3
 #: Groups with fewer documents are described together with the others of their language.
 LEAST_ROWS = 100
 
@@ -38,7 +39,8 @@ LEAST_ROWS = 100
 def text_counts(text: bytes) -> tuple[int, ...]:
     """The values of ``COUNTS`` for one text.
 
-    Repeated words are those in 8-word windows found twice or more, the first included.
+    Repeated words are those in 8-word windows found twice or more, the first included; twins
+    are words equal to the one before.
     """
     words = text.split()
     seen, copies = set(), 0
@@ -60,7 +62,8 @@ def text_counts(text: bytes) -> tuple[int, ...]:
             repeated = int(np.count_nonzero(np.cumsum(edges[:-1])))
     chars = len(text.translate(None, SPACE).decode("utf-8", "replace"))
     without = lambda marks: len(text) - len(text.translate(None, marks))
-    return len(words), chars, without(SYMBOLS), copies, repeated, without(CAPITALS)
+    twins = sum(map(eq, words, words[1:]))
+    return len(words), chars, without(SYMBOLS), copies, repeated, without(CAPITALS), twins
 
 
 def count_texts(docs: DataFrame) -> DataFrame:
@@ -89,6 +92,7 @@ def _measures() -> dict[str, Column]:
         "capitals": F.log1p(F.col("n_capitals") / words),
         "repeats": F.sqrt(F.col("n_repeat_words") / words),
         "lines": F.log1p(10 * F.col("n_dup_lines") / words),
+        "twins": F.sqrt(F.col("n_twins") / words),
     }
 
 

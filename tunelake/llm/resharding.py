@@ -73,7 +73,7 @@ def plan_transfers(blocks: list[tuple[int, int, int]], shards: int) -> dict[tupl
     """New shard of each (old shard, block) that moves, given (old shard, block, bytes).
 
     Follows the minimum-cost flow.  Blocks go out largest first, each to the receiver that still
-    lacks most, as long as this brings both sides nearer to their capacity.
+    lacks most and has room for it, so the small ones fill what the large ones leave.
     """
     old = max((s for s, _, _ in blocks), default=0) + 1
     sizes = [0] * max(old, shards)
@@ -92,7 +92,7 @@ def plan_transfers(blocks: list[tuple[int, int, int]], shards: int) -> dict[tupl
             target = max(open_ or {0: 0}, key=lambda j: ((open_ or {0: 0})[j], -j))
         elif open_:
             target = max(open_, key=lambda j: (open_[j], -j))
-            if 2 * open_[target] < size:
+            if open_[target] < size:
                 continue
         else:
             continue
