@@ -27,7 +27,7 @@ SYMBOLS, SPACE = b"#*$%&|<>", b" \t\n\v\f\r"
 CAPITALS = bytes(range(65, 91))
 COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_capitals", "n_twins"]
 #: The transformed statistics, each with the spread below which differences mean nothing.
-MEASURES = {"length": 1.0, "word_length": 0.25, "symbols": 0.6, "capitals": 0.5, "repeats": 0.25, "lines": 0.25, "twins": 0.15}
+MEASURES = {"length": 1.0, "word_length": 0.25, "symbols": 0.4, "capitals": 0.5, "repeats": 0.25, "lines": 0.25, "twins": 0.15}
 #: Share of a group that the fit must describe, and how often it is refitted.
 CORE, REFITS = 0.75, 4
 #: Squared distance beyond which a document is rejected: one in a thousand if all were normal.
