@@ -25,8 +25,9 @@ def _windows(lines: Column, length: int) -> Column:
 
 def repeated_windows(docs: DataFrame, length: int = 3) -> DataFrame:
     """``_id``, ``_key`` and ``at`` (0-based first line) of each run that also occurs earlier."""
-    runs = docs.where("text is not null").select(*identity(), F.explode(_windows(F.split("text", "\n"), length)).alias("run"))
-    runs = runs.select(*DOCUMENT, "run.*")
+    # The lines are a column of their own: an expression would be split anew for every run.
+    lines = docs.where("text is not null").select(*identity(), F.split("text", "\n").alias("lines"))
+    runs = lines.select(*DOCUMENT, F.explode(_windows(F.col("lines"), length)).alias("run")).select(*DOCUMENT, "run.*")
     first = (
         runs.groupBy("h1", "h2")
         .agg(F.count(F.lit(1)).alias("times"), F.min(F.struct(*DOCUMENT, "at")).alias("first"))
@@ -50,8 +51,8 @@ def drop_repeated_lines(docs: DataFrame, length: int = 3) -> DataFrame:
     ends = F.transform(F.filter(at, lambda x, i: (i == last) | (F.get(at, i + 1) > x + length)), lambda x: x + length)
     marks = marks.select(*DOCUMENT, starts.alias("_starts"), ends.alias("_ends"))
 
-    rows = whole_rows(docs).join(marks, DOCUMENT, "left")
-    lines, text = F.split("_row.text", "\n"), F.col("_row.text")
+    rows = whole_rows(docs).join(marks, DOCUMENT, "left").withColumn("_lines", F.split("_row.text", "\n"))
+    lines, text = F.col("_lines"), F.col("_row.text")
     # The stretches kept: from each end (or the beginning) to the next start (or the last line).
     begin = F.concat(F.array(F.lit(0)), F.col("_ends"))
     until = F.concat(F.col("_starts"), F.array(F.size(lines)))

@@ -71,99 +71,132 @@ def _runs(keys: list[np.ndarray]) -> np.ndarray:
     return fresh
 
 
-def _parcels(documents: np.ndarray, index: np.ndarray, at: np.ndarray, high: np.ndarray, low: np.ndarray, part: np.ndarray, settled: bool) -> Iterator[dict]:
-    """One row per part: arrays of the suffixes sent there, with the documents they come from."""
+def _parcels(documents: np.ndarray, index: np.ndarray, at: np.ndarray, part: np.ndarray, keys: list[np.ndarray] | None = None) -> Iterator[pa.RecordBatch]:
+    """One row per part: the places sent there and the documents they are in.
+
+    With ``keys`` they are suffixes for a prefix group, without them settled marks.
+    """
     order = np.argsort(part, kind="stable")
     cuts = np.flatnonzero(_runs([part[order]])) if len(order) else []
+    rows = []
     for a, b in zip(cuts, [*cuts[1:], len(order)]):
-        rows = order[a:b]
-        used, local = np.unique(index[rows], return_inverse=True)
-        yield {
-            "part": int(part[rows[0]]), "settled": settled, "documents": documents[used].tobytes(),
-            "index": local.astype(np.uint32).tobytes(), "at": at[rows].astype(np.uint32).tobytes(),
-            "high": b"" if settled else high[rows].tobytes(), "low": b"" if settled else low[rows].tobytes(),
-        }
+        own = order[a:b]
+        used, local = np.unique(index[own], return_inverse=True)
+        high, low = (k[own].tobytes() for k in keys) if keys else (b"", b"")
+        rows.append({
+            "part": int(part[own[0]]), "settled": not keys, "documents": documents[used].tobytes(),
+            "index": local.astype(np.uint32).tobytes(), "at": at[own].astype(np.uint32).tobytes(), "high": high, "low": low,
+        })
+    if rows:
+        yield pa.RecordBatch.from_pylist(rows, PARCEL_SCHEMA)
 
 
 PARCEL_SCHEMA = pa.schema([("part", pa.int32()), ("settled", pa.bool_()), *[(c, pa.binary()) for c in ("documents", "index", "at", "high", "low")]])
 MARK_SCHEMA = pa.schema([("_id", pa.int64()), ("_key", pa.int64()), ("marks", pa.binary())])
 
 
+def _settled(documents: np.ndarray, index: np.ndarray, at: np.ndarray, parts: int) -> Iterator[pa.RecordBatch]:
+    """Marks on their way to the part that gathers those of their document."""
+    home = (mix(documents[:, 0].view(np.uint64) + mix(documents[:, 1].view(np.uint64))) % np.uint64(parts)).astype(np.int64)
+    yield from _parcels(documents, index, at, home[index])
+
+
 def _send(s: Suffixes, places: np.ndarray, high: np.ndarray, low: np.ndarray, part: np.ndarray, parts: int, first_too: bool) -> Iterator[pa.RecordBatch]:
-    """Settle repeats inside the slice; send the first of each key on, and the settled ones as marks.
+    """Settle repeats inside the slice and send only the first of each key to its group.
 
     ``first_too``: the first occurrence of a repeated key is to be marked as well.
     """
-    ids, keys = s.documents[s.index[places]].T if len(places) else (places, places)
+    if not len(places):
+        return
+    ids, keys = s.documents[s.index[places]].T
     order = np.lexsort((s.at[places], keys, ids, low, high))
-    fresh = _runs([high[order], low[order]]) if len(order) else np.zeros(0, bool)
+    fresh = _runs([high[order], low[order]])
     repeated = ~fresh
-    if first_too and len(order):
+    if first_too:
         repeated = repeated | np.append(repeated[1:], False)
-    for chosen, settled in ((order[fresh], False), (order[repeated], True)):
-        where = places[chosen]
-        spread = (mix(s.index[where].astype(np.uint64) + np.uint64(1)) % np.uint64(parts)).astype(np.int64) if settled else part[chosen]
-        rows = list(_parcels(s.documents, s.index[where], s.at[where], high[chosen], low[chosen], spread, settled))
-        if rows:
-            yield pa.RecordBatch.from_pylist(rows, PARCEL_SCHEMA)
-
-
-def _marks(documents: np.ndarray, index: np.ndarray, at: np.ndarray) -> Iterator[pa.RecordBatch]:
-    """One row per document with the places marked in it."""
-    order = np.lexsort((at, index))
-    cuts = np.flatnonzero(_runs([index[order]])) if len(order) else np.zeros(0, int)
-    for a in range(0, len(cuts), 20_000):
-        some = cuts[a : a + 20_000]
-        ends = [*some[1:], cuts[a + 20_000] if a + 20_000 < len(cuts) else len(order)]
-        rows = documents[index[order[some]]]
-        places = [at[order[x:y]].astype(np.uint32).tobytes() for x, y in zip(some, ends)]
-        yield pa.RecordBatch.from_arrays([pa.array(rows[:, 0]), pa.array(rows[:, 1]), pa.array(places, pa.binary())], schema=MARK_SCHEMA)
-
-
-def _subtrees(first_too: bool) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    first, again = np.sort(order[fresh]), places[np.sort(order[repeated])]
+    yield from _parcels(s.documents, s.index[places[first]], s.at[places[first]], part[first], [high[first], low[first]])
+    yield from _settled(s.documents, s.index[again], s.at[again], parts)
+
+
+class Group:
+    """The parcels of one part, joined."""
+
+    def __init__(self, parcels: list[dict]):
+        documents = [np.frombuffer(p["documents"], np.int64).reshape(-1, 2) for p in parcels]
+        offsets = np.cumsum([0, *map(len, documents)])
+        self.documents = np.concatenate(documents)
+        self.index = np.concatenate([np.frombuffer(p["index"], np.uint32).astype(np.int64) + o for p, o in zip(parcels, offsets)])
+        self.at = np.concatenate([np.frombuffer(p["at"], np.uint32) for p in parcels])
+        self.high, self.low = (np.concatenate([np.frombuffer(p[c], np.uint64) for p in parcels]) for c in ("high", "low"))
+        self.ids, self.keys = self.documents[self.index].T
+
+
+def _groups(batches: Iterator[pa.RecordBatch]) -> Iterator[Group | dict]:
+    """Each part's suffixes as one group; settled parcels as they come."""
+    waiting: list[dict] = []
+    for batch in batches:
+        for parcel in batch.to_pylist():
+            if parcel["settled"]:
+                yield parcel
+                continue
+            if waiting and waiting[0]["part"] != parcel["part"]:
+                yield Group(waiting)
+                waiting = []
+            waiting.append(parcel)
+    if waiting:
+        yield Group(waiting)
+
+
+def _subtrees(parts: int, first_too: bool) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     """Build the tree of one prefix group after the other and mark the leaves of its deep nodes.
 
     Sorting a group's suffixes lines up the leaves of each node; a node reaches the wanted depth
     where neighbours agree on the whole key.
     """
 
-    def tree(parcels: list[dict]) -> Iterator[pa.RecordBatch]:
-        documents = [np.frombuffer(p["documents"], np.int64).reshape(-1, 2) for p in parcels]
-        offsets = np.cumsum([0, *map(len, documents)])
-        documents = np.concatenate(documents)
-        index = np.concatenate([np.frombuffer(p["index"], np.uint32) + o for p, o in zip(parcels, offsets)]).astype(np.int64)
-        at, high, low = (np.concatenate([np.frombuffer(p[c], t) for p in parcels]) for c, t in (("at", np.uint32), ("high", np.uint64), ("low", np.uint64)))
-        order = np.lexsort((at, documents[index, 1], documents[index, 0], low, high))
-        fresh = _runs([high[order], low[order]])
-        leaves = ~fresh
-        if first_too:
-            leaves = leaves | np.append(leaves[1:], False)
-        chosen = order[leaves]
-        yield from _marks(documents, index[chosen], at[chosen])
-
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        group: list[dict] = []
-        for batch in batches:
-            for parcel in batch.to_pylist():
-                if parcel["settled"]:
-                    documents = np.frombuffer(parcel["documents"], np.int64).reshape(-1, 2)
-                    yield from _marks(documents, np.frombuffer(parcel["index"], np.uint32).astype(np.int64), np.frombuffer(parcel["at"], np.uint32))
-                    continue
-                if group and group[0]["part"] != parcel["part"]:
-                    yield from tree(group)
-                    group = []
-                group.append(parcel)
-        if group:
-            yield from tree(group)
+        for group in _groups(batches):
+            if isinstance(group, dict):
+                yield pa.RecordBatch.from_pylist([group], PARCEL_SCHEMA)
+                continue
+            order = np.lexsort((group.at, group.keys, group.ids, group.low, group.high))
+            leaves = ~_runs([group.high[order], group.low[order]])
+            if first_too:
+                leaves = leaves | np.append(leaves[1:], False)
+            chosen = np.sort(order[leaves])
+            yield from _settled(group.documents, group.index[chosen], group.at[chosen], parts)
 
     return run
 
 
-def _meet(parcels: DataFrame, first_too: bool) -> DataFrame:
+def _gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One row per document with all places marked in it."""
+
+    def rows(parcels: list[dict]) -> Iterator[pa.RecordBatch]:
+        group = Group(parcels)
+        order = np.lexsort((group.at, group.keys, group.ids))
+        cuts = np.flatnonzero(_runs([group.ids[order], group.keys[order]]))
+        at = group.at[order]
+        marks = [at[a:b].tobytes() for a, b in zip(cuts, [*cuts[1:], len(at)])]
+        first = order[cuts]
+        yield pa.RecordBatch.from_arrays([pa.array(group.ids[first]), pa.array(group.keys[first]), pa.array(marks, pa.binary())], schema=MARK_SCHEMA)
+
+    waiting: list[dict] = []
+    for batch in batches:
+        for parcel in batch.to_pylist():
+            if waiting and waiting[0]["part"] != parcel["part"]:
+                yield from rows(waiting)
+                waiting = []
+            waiting.append(parcel)
+    if waiting:
+        yield from rows(waiting)
+
+
+def _meet(parcels: DataFrame, parts: int, first_too: bool) -> DataFrame:
     """Deal parcels to their parts and return the marks of each document: ``_id``, ``_key``, ``marks``."""
-    grouped = parcels.repartition("part").sortWithinPartitions("part")
-    marks = grouped.mapInArrow(_subtrees(first_too), MARKS)
-    return marks.groupBy(*DOCUMENT).agg(F.collect_list("marks").alias("marks"))
+    by_part = lambda frame: frame.repartition("part").sortWithinPartitions("part")
+    return by_part(by_part(parcels).mapInArrow(_subtrees(parts, first_too), PARCEL)).mapInArrow(_gather, MARKS)
 
 
 def common_prefixes(docs: DataFrame) -> list[np.ndarray]:
@@ -197,8 +230,8 @@ def repeated_passages(docs: DataFrame, depth: int = 20) -> DataFrame:
     """Where each document repeats ``depth`` words that stand earlier.
 
     Earlier means in a document with a smaller doc_id (then a smaller text hash), or further up.
-    Returns ``_id``, ``_key`` and ``marks``: arrays of little-endian 32-bit word positions at which
-    such a passage begins.  Rows that repeat doc_id and text are one document.
+    Returns ``_id``, ``_key`` and ``marks``: the word positions, as 32-bit numbers, at which such a
+    passage begins.  Rows that repeat doc_id and text are one document.
     """
     if depth < GRAM + 2:
         raise ValueError(f"passages must have at least {GRAM + 2} words")
@@ -211,9 +244,9 @@ def repeated_passages(docs: DataFrame, depth: int = 20) -> DataFrame:
             hashes, best = s.grams(depth)
             places = np.unique(best[s.windows(depth)])
             key = hashes[places]
-            yield from _send(s, places, key, key, (key % np.uint64(parts)).astype(np.int64), parts, True)
+            yield from _send(s, places, key, np.zeros_like(key), (key % np.uint64(parts)).astype(np.int64), parts, True)
 
-    again = _meet(texts.mapInArrow(grams, PARCEL), True)
+    again = _meet(texts.mapInArrow(grams, PARCEL), parts, True)
     common = common_prefixes(docs)
 
     def suffixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -222,15 +255,14 @@ def repeated_passages(docs: DataFrame, depth: int = 20) -> DataFrame:
             _, best = s.grams(depth)
             seen = np.zeros(len(s.words) + 1, bool)
             for start, marks in zip(s.starts, batch.column("marks").to_pylist()):
-                for some in marks or ():
-                    seen[start + np.frombuffer(some, np.uint32).astype(np.int64)] = True
+                seen[start + np.frombuffer(marks, np.uint32).astype(np.int64)] = True
             places = s.windows(depth)
             places = places[seen[best[places]]]
             half = depth // 2
             high, low = window_hashes(s.words, half), window_hashes(s.words, depth - half)
             yield from _send(s, places, high[places], low[places + half], _parts(s.words, places, common, parts), parts, False)
 
-    return _meet(texts.join(again, DOCUMENT).mapInArrow(suffixes, PARCEL), False)
+    return _meet(texts.join(again, DOCUMENT).mapInArrow(suffixes, PARCEL), parts, False)
 
 
 def drop_repeated_passages(docs: DataFrame, depth: int = 20) -> DataFrame:
@@ -248,7 +280,7 @@ def drop_repeated_passages(docs: DataFrame, depth: int = 20) -> DataFrame:
                 kept = words
                 if marks:
                     edges = np.zeros(len(words) + 1, np.int64)
-                    begins = np.unique(np.concatenate([np.frombuffer(m, np.uint32) for m in marks])).astype(np.int64)
+                    begins = np.unique(np.frombuffer(marks, np.uint32)).astype(np.int64)
                     edges[begins] += 1
                     edges[begins + depth] -= 1
                     kept = [words[i] for i in np.flatnonzero(np.cumsum(edges[:-1]) == 0).tolist()]
