@@ -31,7 +31,7 @@ from tunelake.llm.rows import DOCUMENT, id_column, raw_texts, slices
 SPLIT = regex.compile(r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
 NEVER = 1 << 60
 #: Transitions and pieces remembered at once; beyond it the machine starts afresh.
-KEPT_TRANSITIONS, KEPT_PIECES = 600_000, 400_000
+KEPT_TRANSITIONS, KEPT_PIECES = 600_000, 600_000
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -39,6 +39,23 @@ def read_ranks(path: str) -> dict[bytes, int]:
     return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, Path(path).read_bytes().splitlines())}
 
 
+class State(dict):
+    """Maps a byte to the tokens emitted and the next state, worked out when first asked for.
+
+    ``alive`` has the open tokens, oldest first: bytes so far, tokens pending before them, and
+    the token they must fit, if that is still open.  ``pending`` is what remains if text ends here.
+    """
+
+    __slots__ = ("machine", "alive", "pending")
+
+    def __init__(self, machine: Transducer, alive: tuple):
+        self.machine, self.alive, self.pending = machine, alive, alive[-1][1]
+
+    def __missing__(self, byte: int) -> tuple[tuple[int, ...], State]:
+        self[byte] = result = self.machine.advance(self.alive, byte)
+        return result
+
+
 class Transducer:
     """Encodes pieces of text by the ranks of a byte-level vocabulary."""
 
@@ -65,7 +82,7 @@ class Transducer:
         self._restart()
 
     def _restart(self) -> None:
-        self.states: dict[tuple, dict] = {}
+        self.states: dict[tuple, State] = {}
         self.transitions = 0
         self.start = self._state(((b"", (), None),))
 
@@ -119,21 +136,16 @@ class Transducer:
                     return True
         return False
 
-    def _state(self, alive: tuple) -> dict:
-        """A state maps each byte seen so far to (tokens emitted, next state); -1 has what is pending.
-
-        ``alive`` has the open tokens, oldest first: bytes so far, tokens pending before them, and
-        the token they must fit, if that is still open.
-        """
+    def _state(self, alive: tuple) -> State:
         state = self.states.get(alive)
         if state is None:
-            state = self.states[alive] = {-1: alive[-1][1], -2: alive}
+            state = self.states[alive] = State(self, alive)
         return state
 
-    def _advance(self, state: dict, byte: int) -> tuple[tuple[int, ...], dict]:
-        """Build the transition of ``state`` for one byte."""
+    def advance(self, alive: tuple, byte: int) -> tuple[tuple[int, ...], State]:
+        """Tokens emitted and next state when ``byte`` comes while the tokens ``alive`` are open."""
         step, grown, complete = bytes((byte,)), [], None
-        for piece, pending, before in state[-2]:
+        for piece, pending, before in alive:
             piece += step
             if complete is None:
                 token = self.usable.get(piece)
@@ -147,9 +159,8 @@ class Transducer:
             shared += 1
         if shared:
             grown = [(piece, pending[shared:], before) for piece, pending, before in grown]
-        state[byte] = result = (complete[:shared], self._state(tuple(grown)))
         self.transitions += 1
-        return result
+        return complete[:shared], self._state(tuple(grown))
 
     def encode_piece(self, piece: bytes) -> list[int]:
         """Token ids of one piece; a piece that is itself in the vocabulary is one token."""
@@ -158,10 +169,10 @@ class Transducer:
             return [whole]
         state, out = self.start, []
         for byte in piece:
-            emitted, state = state.get(byte) or self._advance(state, byte)
+            emitted, state = state[byte]
             if emitted:
                 out += emitted
-        out += state[-1]
+        out += state.pending
         return out
 
     def _encode_pieces(self, text: str) -> list[int]:
