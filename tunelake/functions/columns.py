@@ -15,6 +15,9 @@ def _c(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+NUMBER = r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*$"
+
+
 def blank_to_null(c: Column | str) -> Column:
     """Text that is empty or only white space (spaces, tabs, line breaks) becomes null."""
     c = _c(c)
@@ -27,8 +30,11 @@ def to_int(c: Column | str) -> Column:
 
 
 def to_number(c: Column | str, data_type: T.DataType) -> Column:
-    """Convert text to a numeric type; integral types also accept a float's integer value."""
-    c = _c(c)
+    """Convert text to a numeric type; integral types also accept a float's integer value.
+
+    Only decimal notation counts as a number: ``7f``, ``0x1`` and ``NaN`` give null.
+    """
+    c = F.when(_c(c).rlike(NUMBER), _c(c))
     if isinstance(data_type, (T.IntegerType, T.LongType)):
         return F.coalesce(c.try_cast(data_type), c.try_cast(T.DoubleType()).try_cast(data_type))
     return c.try_cast(data_type)

@@ -17,9 +17,8 @@ from pyspark.sql import functions as F
 
 from tunelake.functions import has_like_wildcard, like_literal_backslash
 
-# Most catalogue rows whose title and artist both hold a LIKE wildcard that may be
-# broadcast to every task of the pattern join.
-PATTERN_BROADCAST_ROWS = 100_000
+# Characters of a literal run on which double patterns and plays meet.
+GRAM_LENGTH = 3
 
 
 def match_exact(
@@ -78,12 +77,39 @@ def enrich_left(plays: DataFrame, catalog: DataFrame, carry: Sequence[str] = ("s
     return match_equal(plays, catalog, (("song", "title"),), carry, how="left")
 
 
-def match_like(
-    plays: DataFrame,
-    catalog: DataFrame,
-    carry: Sequence[str] = ("song_id", "artist_id"),
-    broadcast_rows: int = PATTERN_BROADCAST_ROWS,
-) -> DataFrame:
+def _grams(value: str, length: int):
+    """The distinct substrings of one length; none when the text is shorter or null."""
+    text = F.col(value)
+    starts = F.when(F.length(text) >= length, F.sequence(F.lit(1), F.length(text) - length + 1))
+    return F.array_distinct(F.transform(starts, lambda i: F.substring(text, i, F.lit(length))))
+
+
+def _match_double_patterns(plays: DataFrame, patterns: DataFrame) -> DataFrame:
+    """Pairs for catalogue rows (``_t``, ``_a``, ..) with wildcards in both title and artist.
+
+    Distinct (song, artist) pairs meet a pattern on up to three characters of its longest
+    literal run, wherever they stand, and LIKE then decides.  Only patterns without any literal
+    character, which match by length alone, are compared with every distinct pair.
+    """
+    runs = F.concat(*[
+        F.transform(F.split(c, "[%_]"), lambda run: F.struct(F.length(run).alias("n"), F.lit(c).alias("side"), run.alias("run")))
+        for c in ("_t", "_a")
+    ])
+    anchored = patterns.withColumn("_anchor", F.array_max(runs)).withColumns({
+        "_side": F.col("_anchor.side"), "_gram": F.substring("_anchor.run", 1, GRAM_LENGTH)}).drop("_anchor")
+    pairs = plays.select("song", "artist").distinct()
+    grams = pairs.select("song", "artist", F.explode(F.array(*[
+        F.struct(F.lit(side).alias("side"), _grams(value, n).alias("grams"))
+        for side, value in (("_t", "song"), ("_a", "artist")) for n in range(1, GRAM_LENGTH + 1)
+    ])).alias("g")).select("song", "artist", F.col("g.side").alias("_side"), F.explode("g.grams").alias("_gram"))
+    both = F.like("song", like_literal_backslash(F.col("_t"))) & F.like("artist", like_literal_backslash(F.col("_a")))
+    found = grams.join(anchored.where("_gram <> ''"), ["_side", "_gram"]).where(both)
+    bare = pairs.join(anchored.where("_gram = ''"), both)
+    matched = found.select(*bare.columns).unionByName(bare).drop("_side", "_gram")
+    return plays.join(matched, ["song", "artist"])
+
+
+def match_like(plays: DataFrame, catalog: DataFrame, carry: Sequence[str] = ("song_id", "artist_id")) -> DataFrame:
     """Catalogue title and artist name read as LIKE patterns against the play's song and artist.
 
     In the catalogue value '%' matches any run and '_' one character; every other
@@ -92,9 +118,7 @@ def match_like(
     * no wildcard in either value: plain equi-join on both;
     * wildcard in the title only: equi-join on the artist, then the title pattern;
     * wildcard in the artist only: equi-join on the title, then the artist pattern;
-    * wildcards in both: a broadcast nested-loop join, allowed only when that set is
-      at most ``broadcast_rows`` rows; beyond it the job stops rather than shuffle
-      every play against every pattern.
+    * wildcards in both: equi-join on a few literal characters, then both patterns.
     """
     cat = catalog.select(
         F.col("title").alias("_t"),
@@ -108,7 +132,7 @@ def match_like(
         return F.like(F.col(value), like_literal_backslash(F.col(pattern)))
 
     def finish(df: DataFrame) -> DataFrame:
-        return df.drop("_t", "_a", "_tw", "_aw")
+        return df.select(*plays.columns, *carry)
 
     plain = cat.where(~F.col("_tw") & ~F.col("_aw"))
     title_wild = cat.where(F.col("_tw") & ~F.col("_aw"))
@@ -120,14 +144,8 @@ def match_like(
         finish(p.join(title_wild, p["artist"] == title_wild["_a"]).where(like("song", "_t"))),
         finish(p.join(artist_wild, p["song"] == artist_wild["_t"]).where(like("artist", "_a"))),
     ]
-    n_both = both_wild.count()
-    if n_both > broadcast_rows:
-        raise ValueError(
-            f"{n_both} catalogue rows hold wildcards in both title and artist; "
-            f"the pattern join broadcasts at most {broadcast_rows}"
-        )
-    if n_both:
-        parts.append(finish(p.join(F.broadcast(both_wild), like("song", "_t") & like("artist", "_a"))))
+    if not both_wild.isEmpty():
+        parts.append(finish(_match_double_patterns(p, both_wild)))
     out = parts[0]
     for part in parts[1:]:
         out = out.unionByName(part)

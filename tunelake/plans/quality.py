@@ -123,18 +123,17 @@ def missing_artist_locations(catalog: DataFrame, artists: DataFrame) -> DataFram
 def play_match_funnel(events: DataFrame, catalog: DataFrame) -> DataFrame:
     """Events, plays, title-join pairs and plays with at least one title match.
 
-    Pairs are counted without being formed: catalogue rows are counted per title and
-    plays are left-joined to those counts.
+    Pairs are counted without being formed: catalogue rows are counted per title, events per
+    song, and the counts are joined, so no song or missing song is a large key.
     """
     per_title = catalog.where(F.col("title").isNotNull()).groupBy("title").agg(F.count(F.lit(1)).alias("_n"))
-    e = events.select("page", "song")
-    joined = e.join(per_title, (e["page"] == "NextSong") & (e["song"] == per_title["title"]), "left")
-    is_play = F.col("page") == "NextSong"
-    return joined.agg(
-        F.count(F.lit(1)).alias("all_events"),
-        F.count_if(is_play).alias("plays"),
-        F.coalesce(F.sum("_n"), F.lit(0)).cast("bigint").alias("title_match_rows"),
-        F.count_if(F.col("_n").isNotNull()).alias("matched_plays"),
+    is_play = F.coalesce(F.col("page") == "NextSong", F.lit(False))
+    songs = events.groupBy(is_play.alias("play"), F.when(is_play, F.col("song")).alias("song")).agg(F.count(F.lit(1)).alias("n"))
+    return songs.join(per_title, songs["song"] == per_title["title"], "left").agg(
+        F.coalesce(F.sum("n"), F.lit(0)).alias("all_events"),
+        F.coalesce(F.sum(F.when(F.col("play"), F.col("n"))), F.lit(0)).alias("plays"),
+        F.coalesce(F.sum(F.col("n") * F.col("_n")), F.lit(0)).alias("title_match_rows"),
+        F.coalesce(F.sum(F.when(F.col("_n").isNotNull(), F.col("n"))), F.lit(0)).alias("matched_plays"),
     )
 
 

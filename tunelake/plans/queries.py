@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tunelake.functions import epoch_ms_to_timestamp, to_int, weekday_number
-from tunelake.operators import anti_join, group_count, keep_greatest, semi_join, top_k
+from tunelake.operators import anti_join, keep_greatest, semi_join, top_k
 from tunelake.plans.star import plays, with_user_id
 
 # Relative standard deviation of the listener estimate; 1.23% selects 2^13 registers,
@@ -102,11 +102,11 @@ def title_pattern_search(catalog: DataFrame, pattern: str) -> DataFrame:
 def top_songs(fact: DataFrame, songs: DataFrame, artists: DataFrame, k: int = 10) -> DataFrame:
     """The k most played titles; different songs sharing a title count together."""
     joined = (
-        fact.select("song_id")
+        fact.groupBy("song_id").agg(F.count(F.lit(1)).alias("plays"))
         .join(songs.select("song_id", "title", F.col("artist_id").alias("_song_artist")), "song_id")
         .join(artists.select(F.col("artist_id").alias("_song_artist")), "_song_artist")
     )
-    played = group_count(joined, ["title"], "played")
+    played = joined.groupBy("title").agg(F.sum("plays").alias("played"))
     return top_k(played, "played", k, ["title"])
 
 

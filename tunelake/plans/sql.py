@@ -123,8 +123,7 @@ fact_rows AS (
   SELECT epoch_ms(e.ts) AS start_time, try_cast(e.userId AS INTEGER) AS user_id, e.level, b.song_id, b.artist_id,
     e.sessionId AS session_id, e.location, e.userAgent AS user_agent
   FROM listen_events e JOIN best b ON e.song = b.title AND e.artist = b.artist_name AND e.length = b.duration
-  WHERE e.page = 'NextSong' AND e.ts IS NOT NULL AND try_cast(e.userId AS INTEGER) IS NOT NULL
-    AND b.artist_id IS NOT NULL)
+  WHERE e.page = 'NextSong' AND e.ts IS NOT NULL AND try_cast(e.userId AS INTEGER) IS NOT NULL)
 SELECT CAST(row_number() OVER (ORDER BY {_FACT_ORDER}) AS BIGINT) AS songplay_id, * FROM fact_rows"""
 
 FACT_CONFORM_REJECTS = """SELECT e.ts, e.userId, e.sessionId, e.itemInSession, c.song_id, c.artist_id,

@@ -198,19 +198,16 @@ def fact_candidates(events: DataFrame, catalog: DataFrame, match: str = "title_a
     )
 
 
-def required_fact_filter() -> Column:
-    return (
-        F.col("start_time").isNotNull()
-        & F.col("user_id").isNotNull()
-        & F.col("song_id").isNotNull()
-        & F.col("artist_id").isNotNull()
-    )
+def required_fact_filter(match: str = "title_artist") -> Column:
+    """The values a fact row must have; an exact match may name a song without an artist id."""
+    needed = F.col("start_time").isNotNull() & F.col("user_id").isNotNull() & F.col("song_id").isNotNull()
+    return needed if match == "exact" else needed & F.col("artist_id").isNotNull()
 
 
 def songplay_rows(events: DataFrame, catalog: DataFrame, match: str = "title_artist") -> DataFrame:
     """Fact rows without ids: matched plays with every required value present."""
     cols = [c for c in FACT_COLUMNS if c != "songplay_id"]
-    return fact_candidates(events, catalog, match).where(required_fact_filter()).select(*cols)
+    return fact_candidates(events, catalog, match).where(required_fact_filter(match)).select(*cols)
 
 
 def number_songplays(rows: DataFrame, start: int = 1) -> DataFrame:

@@ -104,13 +104,13 @@ def start_log_dedupe(stream: DataFrame, out: str, checkpoint: str, available_now
 # ---------------------------------------------------------------- fact rows from the stream
 
 # Batch number in the high bits of a songplay id; Spark's row id (partition index and
-# position) fills the 44 bits below.
-BATCH_ID_SHIFT = 44
+# position) fills the 44 bits below, which hold row ids of at most 2,048 partitions.
+BATCH_ID_SHIFT, BATCH_PARTITIONS = 44, 1 << 11
 
 
 def fact_batch(batch: DataFrame, batch_id: int, catalog: DataFrame, out: str) -> None:
     """Match one micro-batch against the static catalogue and store it as its own partition."""
-    rows = star.songplay_rows(batch, catalog)
+    rows = star.songplay_rows(batch, catalog).coalesce(BATCH_PARTITIONS)
     rows = rows.select(
         (F.lit(batch_id).cast("long") * F.lit(1 << BATCH_ID_SHIFT) + F.monotonically_increasing_id()).alias(
             "songplay_id"),
