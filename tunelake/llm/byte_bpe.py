@@ -31,7 +31,7 @@ from tunelake.llm.rows import DOCUMENT, id_column, raw_texts, slices
 SPLIT = regex.compile(r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
 NEVER = 1 << 60
 #: Transitions and pieces remembered at once; beyond it the machine starts afresh.
-KEPT_TRANSITIONS, KEPT_PIECES = 600_000, 600_000
+KEPT_TRANSITIONS, KEPT_PIECES = 400_000, 250_000
 
 
 def read_ranks(path: str) -> dict[bytes, int]:

@@ -45,19 +45,23 @@ def _climb(messages: DataFrame) -> list[DataFrame]:
     """Tables of ``id``, ``up`` (1, 2, 4 .. steps up, or null), ``total``, ``depth`` and ``root`` so far."""
     links = messages.select(F.col("message_id").alias("id"), F.col("parent_id").alias("up"), F.coalesce("score", F.lit(0.0)).alias("total"))
     known = links.select(F.col("id").alias("up"), F.lit(True).alias("known"))
-    level = links.join(known, "up", "left").select(
+    # Messages without a parent stay out of the joins: they would all meet on the null key.
+    roots = links.where("up is null").withColumn("known", F.lit(None).cast("boolean"))
+    answers = links.where("up is not null").join(known, "up", "left").select(*roots.columns)
+    level = roots.union(answers).select(
         "id", F.when(F.col("known"), F.col("up")).alias("up"), "total", F.lit(1).cast("bigint").alias("depth"),
         F.when(F.col("known").isNull(), F.col("id")).alias("root"),
     ).checkpoint()
     levels, most = [level], level.count()
     while 2 ** len(levels) <= 2 * most and not level.where("up is not null").isEmpty():
         above = level.select(F.col("id").alias("up"), *[F.col(c).alias(f"_{c}") for c in ("up", "total", "depth", "root")])
-        level = level.join(above, "up", "left").select(
+        done = level.where("up is null")
+        level = level.where("up is not null").join(above, "up").select(
             "id", F.col("_up").alias("up"),
             (F.col("total") + F.coalesce("_total", F.lit(0.0))).alias("total"),
             (F.col("depth") + F.coalesce("_depth", F.lit(0))).alias("depth"),
             F.coalesce("root", "_root").alias("root"),
-        ).checkpoint()
+        ).union(done).checkpoint()
         levels.append(level)
     return levels
 

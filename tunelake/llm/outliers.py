@@ -32,6 +32,8 @@ MEASURES = {"length": 1.0, "word_length": 0.25, "symbols": 0.4, "capitals": 0.5,
 CORE, REFITS = 0.75, 4
 #: Squared distance beyond which a document is rejected: one in a thousand if all were normal.
 FARTHEST = 24.3
+#: Parts in which a group meets its shape, so that one holding most documents is spread out.
+SALTS = 32
 #: Groups with fewer documents are described together with the others of their language.
 LEAST_ROWS = 100
 
@@ -120,6 +122,12 @@ def _invert(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield frame.drop(columns="spread").assign(inverse=inverses)
 
 
+def _meet(rows: DataFrame, per_group: DataFrame) -> DataFrame:
+    """Join rows (with ``group`` and ``salt``) to the one row of their group."""
+    salted = per_group.withColumn("salt", F.explode(F.array(*[F.lit(i) for i in range(SALTS)])))
+    return rows.join(salted, ["group", "salt"])
+
+
 def group_shapes(stats: DataFrame) -> DataFrame:
     """Robust ``centre`` and ``inverse`` covariance of ``x`` for each ``group`` (a string)."""
     size = range(len(MEASURES))
@@ -129,9 +137,9 @@ def group_shapes(stats: DataFrame) -> DataFrame:
         F.array(*[F.percentile_approx(F.get("x", F.lit(i)), 0.5, 1000) for i in size]).alias("centre")
     ).withColumn("inverse", F.array(*[F.lit(float(v)) for v in start]))
     for _ in range(REFITS):
-        near = stats.join(shapes.checkpoint(), "group").select("group", "x", _squared_distance().alias("distance"))
+        near = _meet(stats, shapes.checkpoint()).select("group", "salt", "x", _squared_distance().alias("distance"))
         limits = near.groupBy("group").agg(F.percentile_approx("distance", CORE, 1000).alias("limit"))
-        core = near.join(limits, "group").where(F.col("distance") <= F.col("limit"))
+        core = _meet(near, limits).where(F.col("distance") <= F.col("limit"))
         spread = [F.covar_pop(F.get("x", F.lit(i)), F.get("x", F.lit(j))) for i, j in combinations_with_replacement(size, 2)]
         fitted = core.groupBy("group").agg(
             F.array(*[F.avg(F.get("x", F.lit(i))) for i in size]).alias("centre"), F.array(*spread).alias("spread")
@@ -155,12 +163,14 @@ def judge_documents(docs: DataFrame) -> DataFrame:
     large = large.select(F.col("lang").alias("_lang"), F.col("source").alias("_source"), F.lit(True).alias("_large"))
     same = F.col("lang").eqNullSafe(F.col("_lang")) & F.col("source").eqNullSafe(F.col("_source"))
     stats = stats.join(large, same, "left").select(
-        *DOCUMENT, "x", F.when(F.col("_large"), name("lang", "source")).otherwise(name("lang")).alias("group")
+        *counted.columns, "x", F.when(F.col("_large"), name("lang", "source")).otherwise(name("lang")).alias("group"),
+        F.pmod("_key", F.lit(SALTS)).cast("int").alias("salt"),
     )
-    far = stats.join(group_shapes(stats), "group").select(*DOCUMENT, _squared_distance().alias("distance")).distinct()
-    return counted.join(far, DOCUMENT, "left").select(
+    far = _meet(stats, group_shapes(stats)).withColumn("distance", _squared_distance())
+    rest = counted.where(failed).withColumn("distance", F.lit(None).cast("double"))
+    return far.select(*rest.columns).union(rest).select(
         *DOCUMENT, id_column(), *COUNTS, failed.alias("base_failed"), "distance",
-        (~failed & F.coalesce(F.col("distance") <= FARTHEST, F.lit(True))).alias("kept"),
+        F.coalesce(~failed & (F.col("distance") <= FARTHEST), F.lit(False)).alias("kept"),
     )
 
 
