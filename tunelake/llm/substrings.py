@@ -3,7 +3,8 @@
 The suffixes of all documents are dealt into groups by a prefix just long enough that a group
 fits in memory: a common beginning is told apart by its next word, and so on.  Each group
 builds its part of the suffix tree.  Suffixes below one node of at least the wanted depth begin
-with the same passage, and all but the first of them mark words to cut.
+with the same passage, and all but the first of them mark words to cut.  There are as many
+groups as shuffle partitions.
 
 Most passages are unique, and their suffixes need no tree.  Each window of words is therefore
 represented by its rarest-looking gram (the one with the smallest hash), which is the same
@@ -31,8 +32,6 @@ COMMON = 1 / 20_000
 
 PARCEL = "part int, settled boolean, documents binary, index binary, at binary, high binary, low binary"
 MARKS = "_id bigint, _key bigint, marks binary"
-#: Prefix groups per shuffle partition; they are built one after the other.
-GROUPS = 4
 
 
 class Suffixes:
@@ -195,7 +194,7 @@ def _gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _meet(parcels: DataFrame, parts: int, first_too: bool) -> DataFrame:
     """Deal parcels to their parts and return the marks of each document: ``_id``, ``_key``, ``marks``."""
-    by_part = lambda frame: frame.repartition("part").sortWithinPartitions("part")
+    by_part = lambda frame: frame.repartitionById(parts, F.col("part")).sortWithinPartitions("part")
     return by_part(by_part(parcels).mapInArrow(_subtrees(parts, first_too), PARCEL)).mapInArrow(_gather, MARKS)
 
 
@@ -236,7 +235,7 @@ def repeated_passages(docs: DataFrame, depth: int = 20) -> DataFrame:
     if depth < GRAM + 2:
         raise ValueError(f"passages must have at least {GRAM + 2} words")
     texts = raw_texts(docs)
-    parts = GROUPS * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
     def grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
