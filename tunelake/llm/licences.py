@@ -128,7 +128,9 @@ def _variants(notice: bytes, fill: list[bytes], random: np.random.Generator) ->
 def train_notices(docs: DataFrame, ordinary: int = ORDINARY, rounds: int = 8) -> NoticeModel:
     """Train on the notices and at most ``ordinary`` paragraphs of ``docs`` that resemble none."""
     lines = docs.select(F.explode(F.split("text", "\n")).alias("line")).where("line rlike '[^ ]'").select(F.substring("line", 1, 2000).alias("line"))
-    sample = [r.line.encode().translate(NORMAL).replace(b"\n", b" ") for r in lines.distinct().orderBy(F.xxhash64("line"), "line").limit(ordinary).collect()]
+    # The last step on the cluster merges what the tasks offer, so only the sample reaches the driver.
+    drawn = lines.distinct().orderBy(F.xxhash64("line"), "line").limit(ordinary).repartition(1).collect()
+    sample = [line.encode().translate(NORMAL).replace(b"\n", b" ") for line in sorted(r.line for r in drawn)]
     sample = [s for s in sample if max(resemblance(s, f) for f in range(PLAIN)) < 0.2]
     random = np.random.default_rng(11)
     fill = [w for s in sample[:200] for w in s.split()]
