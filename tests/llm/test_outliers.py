@@ -1,4 +1,7 @@
-from tunelake.llm.outliers import judge_documents, keep_ordinary, text_counts
+import numpy as np
+from pyspark.sql import functions as F
+
+from tunelake.llm.outliers import inverse, judge_documents, keep_ordinary, text_counts
 
 
 def by_definition(text):
@@ -32,3 +35,11 @@ def test_odd_rows(odd_docs, no_docs):
     assert kept.columns == odd_docs.columns and kept.count() == sum(r.kept for r in found)
     assert judge_documents(no_docs).count() == 0 == keep_ordinary(no_docs).count()
     assert text_counts(b"") == (0,) * 7
+
+
+def test_matrix_inverse(spark):
+    factors = np.random.default_rng(5).normal(size=(20, 7, 7))
+    matrices = factors @ factors.transpose(0, 2, 1) + 0.01 * np.eye(7)
+    rows = spark.createDataFrame([(i, m.ravel().tolist()) for i, m in enumerate(matrices)], "i int, m array<double>")
+    for r in rows.select("i", inverse(F.col("m"), 7).alias("found")).collect():
+        assert np.allclose(np.reshape(r.found, (7, 7)) @ matrices[r.i], np.eye(7), atol=1e-6)

@@ -16,7 +16,6 @@ from itertools import combinations_with_replacement
 from operator import eq
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -108,18 +107,24 @@ def _squared_distance() -> Column:
     return sum(terms[1:], terms[0])
 
 
-def _invert(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Turn the covariances of the core into inverse matrices, with the least spread added."""
-    size = len(MEASURES)
-    least = np.diag(np.square(list(MEASURES.values())))
-    for frame in frames:
-        inverses = []
-        for spread in frame["spread"]:
-            matrix = np.zeros((size, size))
-            for (i, j), value in zip(combinations_with_replacement(range(size), 2), spread):
-                matrix[i, j] = matrix[j, i] = value
-            inverses.append(np.linalg.inv(matrix + least).ravel())
-        yield frame.drop(columns="spread").assign(inverse=inverses)
+def inverse(matrix: Column, size: int) -> Column:
+    """Inverse of a positive definite matrix held row by row in one array, pivot after pivot."""
+
+    def eliminate(m: Column, k: Column) -> Column:
+        pivot = F.get(m, k * size + k)
+
+        def cell(value: Column, at: Column) -> Column:
+            column, row = at % size, at - at % size
+            return (
+                F.when((row == k * size) & (column == k), 1 / pivot)
+                .when(row == k * size, value / pivot)
+                .when(column == k, -value / pivot)
+                .otherwise(value - F.get(m, row + k) * F.get(m, k * size + column) / pivot)
+            )
+
+        return F.transform(m, cell)
+
+    return F.aggregate(F.sequence(F.lit(0), F.lit(size - 1)), matrix, eliminate)
 
 
 def _meet(rows: DataFrame, per_group: DataFrame) -> DataFrame:
@@ -131,8 +136,14 @@ def _meet(rows: DataFrame, per_group: DataFrame) -> DataFrame:
 def group_shapes(stats: DataFrame) -> DataFrame:
     """Robust ``centre`` and ``inverse`` covariance of ``x`` for each ``group`` (a string)."""
     size = range(len(MEASURES))
+    pairs = list(combinations_with_replacement(size, 2))
+    least = np.square(list(MEASURES.values())).tolist()
+    # The covariance of the core, with the least spread added.
+    matrix = F.array(*[
+        F.get("spread", F.lit(pairs.index((min(i, j), max(i, j))))) + F.lit(least[i] if i == j else 0.0) for i in size for j in size
+    ])
     # Start from medians and the smallest meaningful spread.
-    start = np.diag(1 / np.square(list(MEASURES.values()))).ravel().tolist()
+    start = np.diag(1 / np.array(least)).ravel().tolist()
     shapes = stats.groupBy("group").agg(
         F.array(*[F.percentile_approx(F.get("x", F.lit(i)), 0.5, 1000) for i in size]).alias("centre")
     ).withColumn("inverse", F.array(*[F.lit(float(v)) for v in start]))
@@ -140,11 +151,11 @@ def group_shapes(stats: DataFrame) -> DataFrame:
         near = _meet(stats, shapes.checkpoint()).select("group", "salt", "x", _squared_distance().alias("distance"))
         limits = near.groupBy("group").agg(F.percentile_approx("distance", CORE, 1000).alias("limit"))
         core = _meet(near, limits).where(F.col("distance") <= F.col("limit"))
-        spread = [F.covar_pop(F.get("x", F.lit(i)), F.get("x", F.lit(j))) for i, j in combinations_with_replacement(size, 2)]
+        spread = [F.covar_pop(F.get("x", F.lit(i)), F.get("x", F.lit(j))) for i, j in pairs]
         fitted = core.groupBy("group").agg(
             F.array(*[F.avg(F.get("x", F.lit(i))) for i in size]).alias("centre"), F.array(*spread).alias("spread")
         )
-        shapes = fitted.mapInPandas(_invert, "group string, centre array<double>, inverse array<double>")
+        shapes = fitted.select("group", "centre", inverse(matrix, len(size)).alias("inverse"))
     return shapes.checkpoint()
 
 
