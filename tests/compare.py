@@ -71,7 +71,8 @@ def rows_equal(got: list[tuple], expected: list[tuple]) -> bool:
 
 # Spark type names and the DuckDB types that hold the same values.
 SPARK_TO_DUCKDB = {"int": "INTEGER", "bigint": "BIGINT", "double": "DOUBLE", "string": "VARCHAR",
-                   "timestamp": "TIMESTAMP", "date": "DATE", "boolean": "BOOLEAN"}
+                   "timestamp": "TIMESTAMP", "date": "DATE", "boolean": "BOOLEAN",
+                   "array<bigint>": "BIGINT[]"}
 
 
 def assert_same(df, con, sql: str) -> None:

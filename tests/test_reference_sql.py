@@ -28,7 +28,8 @@ ODD_CASES = [
     "log_json_stage_auto", "new_user_events", "play_match_exact", "play_match_pattern", "session_item_upsert",
     "session_playlist", "session_summary", "song_in_session", "song_listeners", "songplays_exact_fact",
     "songplays_fact", "songs_dimension", "time_dimension", "users_dimension", "users_insert_ignore",
-    "users_level_upsert",
+    "users_level_upsert", "artist_daily_plays", "listener_retention", "songplays_session_gaps",
+    "station_daily_balance", "unmatched_play_causes", "user_level_changes",
 ]
 
 

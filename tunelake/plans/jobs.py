@@ -24,7 +24,7 @@ from tunelake.operators import (
     surrogate_id,
     upsert_columns,
 )
-from tunelake.plans import quality, queries, star
+from tunelake.plans import listening, quality, queries, star
 from tunelake.session import use_utc
 from tunelake.tables import read_table
 
@@ -240,6 +240,41 @@ def song_listener_counts_approx(spark: SparkSession, root: str) -> DataFrame:
     return queries.song_listener_counts_approx(_events(spark, root))
 
 
+# ---------------------------------------------------------------- listening over time
+
+
+def artist_daily_plays(spark: SparkSession, root: str) -> DataFrame:
+    """Matched plays per artist and day with the sum of the last seven days, to find trending artists."""
+    return listening.artist_daily_plays(_events(spark, root), _catalog(spark, root))
+
+
+def user_level_changes(spark: SparkSession, root: str) -> DataFrame:
+    """Each user's changes between free and paid, with the play that marks each change."""
+    return listening.user_level_changes(_events(spark, root))
+
+
+def songplays_session_gaps(spark: SparkSession, root: str) -> DataFrame:
+    """Gaps between the plays of each session and its longest idle stretch."""
+    return listening.songplays_session_gaps(_events(spark, root))
+
+
+def unmatched_play_causes(spark: SparkSession, root: str) -> DataFrame:
+    """Songs and artists played but missing from the catalogue, with the likely cause."""
+    return listening.unmatched_play_causes(_events(spark, root), _catalog(spark, root))
+
+
+def listener_retention(spark: SparkSession, root: str) -> DataFrame:
+    """Listeners of each starting week who play again in the weeks after."""
+    return listening.listener_retention(_events(spark, root))
+
+
+def station_daily_balance(spark: SparkSession, root: str) -> DataFrame:
+    """Bikes leaving and reaching each station per day with the running balance; fails without trips."""
+    trips = _t(spark, root, "bike_trips")
+    quality.require_rows(quality.has_rows({"bike_trips": trips}))
+    return listening.station_daily_balance(trips)
+
+
 # ---------------------------------------------------------------- session tables and log clean-up
 
 

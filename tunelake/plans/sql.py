@@ -605,6 +605,58 @@ SELECT CAST((2018 * 12 + 10) * 1099511627776 + row_number() OVER (ORDER BY {_FAC
 FROM fact_rows WHERE year(start_time) = 2018 AND month(start_time) = 11"""
 
 
+ARTIST_DAILY_PLAYS = f"""WITH {FACT_ROWS_CTE},
+daily AS (SELECT artist_id, CAST(start_time AS DATE) AS play_date, count(*) AS plays FROM fact_rows GROUP BY ALL)
+SELECT d.artist_id, d.play_date, d.plays, CAST((SELECT sum(e.plays) FROM daily e WHERE e.artist_id = d.artist_id
+  AND e.play_date BETWEEN d.play_date - 6 AND d.play_date) AS BIGINT) AS plays_7d FROM daily d"""
+
+_USER_PLAYS = f"""user_plays AS (SELECT *, {_UID} AS user_id FROM listen_events
+  WHERE page = 'NextSong' AND ts IS NOT NULL AND {_UID} IS NOT NULL)"""
+_PLAY_ORDER = ", ".join(f"{c} NULLS FIRST" for c in ["ts", "sessionId", "itemInSession", "level", "song", "artist"])
+
+USER_LEVEL_CHANGES = f"""WITH {_USER_PLAYS},
+steps AS (SELECT *, lag(level) OVER (PARTITION BY user_id ORDER BY {_PLAY_ORDER}) AS from_level FROM user_plays)
+SELECT user_id, CAST(row_number() OVER (PARTITION BY user_id ORDER BY {_PLAY_ORDER}) AS INTEGER) AS change_no,
+  epoch_ms(ts) AS changed_at, from_level, level AS to_level, sessionId AS session_id,
+  itemInSession AS item_in_session, song, artist FROM steps WHERE from_level <> level"""
+
+SONGPLAYS_SESSION_GAPS = f"""WITH {_USER_PLAYS},
+times AS (SELECT DISTINCT sessionId AS session_id, user_id, ts FROM user_plays),
+steps AS (SELECT *, lag(ts) OVER (PARTITION BY session_id, user_id ORDER BY ts) AS before FROM times)
+SELECT session_id, user_id, count(*) AS plays,
+  coalesce(list(ts - before ORDER BY ts) FILTER (WHERE before IS NOT NULL), []) AS gaps_ms, max(ts - before) AS longest_gap_ms,
+  epoch_ms(first(before ORDER BY ts - before DESC NULLS LAST, ts)) AS idle_from,
+  epoch_ms(first(CASE WHEN before IS NOT NULL THEN ts END ORDER BY ts - before DESC NULLS LAST, ts)) AS idle_to
+FROM steps GROUP BY session_id, user_id"""
+
+UNMATCHED_PLAY_CAUSES = f"""WITH {PLAYS_CTE},
+pairs AS (SELECT song, artist, count(*) AS plays FROM plays p WHERE NOT EXISTS (
+  SELECT 1 FROM song_catalog c WHERE c.title = p.song AND c.artist_name = p.artist) GROUP BY song, artist),
+records AS (SELECT trim(lower(title), ' \t') AS title, trim(lower(artist_name), ' \t') AS artist_name, song_id FROM song_catalog),
+both_alike AS (SELECT title, artist_name, min(song_id) AS song_id FROM records
+  WHERE title IS NOT NULL AND artist_name IS NOT NULL GROUP BY ALL)
+SELECT p.song, p.artist, p.plays, CASE WHEN p.song IS NULL OR p.artist IS NULL THEN 'missing value'
+  WHEN b.title IS NOT NULL THEN 'spelling'
+  WHEN trim(lower(p.song), ' \t') IN (SELECT title FROM records WHERE title IS NOT NULL) THEN 'artist'
+  ELSE 'unknown title' END AS cause, b.song_id
+FROM pairs p LEFT JOIN both_alike b ON b.title = trim(lower(p.song), ' \t') AND b.artist_name = trim(lower(p.artist), ' \t')"""
+
+LISTENER_RETENTION = f"""WITH {_USER_PLAYS},
+weeks AS (SELECT DISTINCT user_id, CAST(date_trunc('week', epoch_ms(ts)) AS DATE) AS week FROM user_plays),
+cohorts AS (SELECT user_id, min(week) AS cohort_week FROM weeks GROUP BY user_id),
+sizes AS (SELECT cohort_week, count(*) AS cohort_size FROM cohorts GROUP BY cohort_week)
+SELECT cohort_week, CAST((week - cohort_week) // 7 AS INTEGER) AS weeks_later, count(*) AS listeners, cohort_size
+FROM weeks JOIN cohorts USING (user_id) JOIN sizes USING (cohort_week) GROUP BY ALL"""
+
+STATION_DAILY_BALANCE = """WITH trips AS (SELECT DISTINCT ON (trip_id) * FROM bike_trips),
+moves AS (
+  SELECT from_station_id AS station_id, CAST(start_time AT TIME ZONE 'UTC' AS DATE) AS day, 1 AS gone, 0 AS came FROM trips
+  UNION ALL SELECT to_station_id, CAST(end_time AT TIME ZONE 'UTC' AS DATE), 0, 1 FROM trips),
+daily AS (SELECT station_id, day, CAST(sum(gone) AS BIGINT) AS departures, CAST(sum(came) AS BIGINT) AS arrivals
+  FROM moves WHERE station_id IS NOT NULL GROUP BY ALL)
+SELECT *, CAST(sum(arrivals - departures) OVER (PARTITION BY station_id ORDER BY day) AS BIGINT) AS balance FROM daily"""
+
+
 def reference_sql() -> dict[str, str]:
     """Every job that has reference SQL, by job name."""
     return {name.lower(): value for name, value in globals().items()
