@@ -27,13 +27,13 @@ def cut_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest doc_id of each group of near duplicates.
+    """Keep one row of each group of near duplicates: the one with the smallest doc_id.
 
-    Rows without a doc_id stay only where their whole group has none.
+    Rows without a doc_id come last, so one stays only where its whole group has none.
     """
-    groups = fingerprints.near_duplicates(docs)
-    kept = groups.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).groupBy("component_id").agg(F.min(F.struct(*DOCUMENT)).alias("kept"))
-    return whole_rows(docs).join(kept.select("kept.*"), DOCUMENT, "left_semi").select("_row.*")
+    kept = fingerprints.near_duplicates(docs).groupBy("component").agg(F.min(F.struct(*DOCUMENT)).alias("kept"))
+    rows = whole_rows(docs).join(kept.select("kept.*"), DOCUMENT, "left_semi")
+    return rows.dropDuplicates(DOCUMENT).select("_row.*")
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -105,10 +105,11 @@ def close_links(values: DataFrame, distance: int = 2) -> DataFrame:
 def near_duplicates(docs: DataFrame, shingle: int = 3, distance: int = 2) -> DataFrame:
     """Group documents whose fingerprints are linked, directly or through others.
 
-    Returns ``_id``, ``_key``, ``doc_id``, ``fingerprint`` (16 hexadecimal digits) and
-    ``component_id`` (the smallest doc_id of the group), one row per input row.  Null and
+    Returns ``_id``, ``_key``, ``doc_id``, ``fingerprint`` (16 hexadecimal digits), ``component_id``
+    (the smallest doc_id of the group) and ``component`` (a number no other group has), one row per
+    input row.  Null and
     wordless texts have fingerprint zero and are linked like any other.  A group whose rows
-    all lack a doc_id has a null component_id.  ``distance`` must be even.
+    all lack a doc_id has a null component_id; groups can share one where doc_ids repeat.  ``distance`` must be even.
     """
     if distance % 2:
         raise ValueError("distance must be even: close fingerprints are met half-way")
@@ -119,10 +120,11 @@ def near_duplicates(docs: DataFrame, shingle: int = 3, distance: int = 2) -> Dat
         "fingerprint", "first", F.coalesce("component", "fingerprint").alias("component")
     )
     named = placed.groupBy("component").agg(F.min("first").alias("smallest"))
-    of_value = placed.join(named, "component").select("fingerprint", "smallest")
+    of_value = placed.join(named, "component").select("fingerprint", "smallest", "component")
     return prints.join(of_value, "fingerprint").select(
         *DOCUMENT,
         id_column(),
         F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"),
         F.when(F.col("smallest") != 2**63 - 1, F.col("smallest")).alias("component_id"),
+        "component",
     )
