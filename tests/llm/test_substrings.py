@@ -35,6 +35,16 @@ def test_planted_passages(spark, prose):
     assert found == expected(rows)
 
 
+def test_repeated_rows_keep_their_text(spark, prose):
+    """Rows that repeat doc_id and text, in one task and in several, are one document."""
+    twice, nameless = prose(1, 30), prose(2, 30) + " " + prose(2, 30)
+    rows = [(5, twice), (None, nameless)] * 4 + [(6, twice)]
+    for parts in (1, 9):
+        docs = spark.createDataFrame(rows, "doc_id bigint, text string").repartition(parts)
+        found = sorted((r.doc_id or 0, r.n_removed, r.text) for r in drop_repeated_passages(docs).collect())
+        assert found == [(0, 30, prose(2, 30))] * 4 + [(5, 0, twice)] * 4 + [(6, 30, "")]
+
+
 def test_odd_rows(odd_docs, no_docs):
     found = drop_repeated_passages(odd_docs).collect()
     assert len(found) == odd_docs.count()

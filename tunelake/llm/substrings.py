@@ -70,6 +70,11 @@ def _runs(keys: list[np.ndarray]) -> np.ndarray:
     return fresh
 
 
+def _distinct_leaves(order: np.ndarray, high: np.ndarray, low: np.ndarray, ids: np.ndarray, keys: np.ndarray, at: np.ndarray) -> np.ndarray:
+    """``order`` without places that come again because their row does: those are one place of one document."""
+    return order[_runs([x[order] for x in (high, low, ids, keys, at)])]
+
+
 def _parcels(documents: np.ndarray, index: np.ndarray, at: np.ndarray, part: np.ndarray, keys: list[np.ndarray] | None = None) -> Iterator[pa.RecordBatch]:
     """One row per part: the places sent there and the documents they are in.
 
@@ -108,7 +113,7 @@ def _send(s: Suffixes, places: np.ndarray, high: np.ndarray, low: np.ndarray, pa
     if not len(places):
         return
     ids, keys = s.documents[s.index[places]].T
-    order = np.lexsort((s.at[places], keys, ids, low, high))
+    order = _distinct_leaves(np.lexsort((s.at[places], keys, ids, low, high)), high, low, ids, keys, s.at[places])
     fresh = _runs([high[order], low[order]])
     repeated = ~fresh
     if first_too:
@@ -160,6 +165,7 @@ def _subtrees(parts: int, first_too: bool) -> Callable[[Iterator[pa.RecordBatch]
                 yield pa.RecordBatch.from_pylist([group], PARCEL_SCHEMA)
                 continue
             order = np.lexsort((group.at, group.keys, group.ids, group.low, group.high))
+            order = _distinct_leaves(order, group.high, group.low, group.ids, group.keys, group.at)
             leaves = ~_runs([group.high[order], group.low[order]])
             if first_too:
                 leaves = leaves | np.append(leaves[1:], False)
@@ -230,7 +236,8 @@ def repeated_passages(docs: DataFrame, depth: int = 20) -> DataFrame:
 
     Earlier means in a document with a smaller doc_id (then a smaller text hash), or further up.
     Returns ``_id``, ``_key`` and ``marks``: the word positions, as 32-bit numbers, at which such a
-    passage begins.  Rows that repeat doc_id and text are one document.
+    passage begins.  Rows that repeat doc_id and text are one document,
+    so none of them stands earlier than another.
     """
     if depth < GRAM + 2:
         raise ValueError(f"passages must have at least {GRAM + 2} words")
