@@ -27,6 +27,18 @@ def test_leaks_copied_and_edited(spark, documents, sf001, prose, odd_docs, no_do
     assert contaminated(docs, tested.where("item_id > 9")).count() == 0
 
 
+def test_every_edited_item_near_the_limit_is_found(spark):
+    """One changed word in 49 to 64 leaves a similarity of 0.80 to 0.85."""
+    draw = random.Random(4)
+    items = [[f"w{draw.randrange(50_000)}" for _ in range(49 + i % 16)] for i in range(3000)]
+    edited = [" ".join(["before", *words[:20], "changed", *words[21:], "after"]) for words in items]
+    docs = spark.createDataFrame(list(enumerate(edited)), "doc_id bigint, text string")
+    benchmark = spark.createDataFrame([(i, " ".join(words)) for i, words in enumerate(items)], "item_id bigint, text string")
+    found = contaminated(docs, benchmark).collect()
+    assert {(r.doc_id, r.item_id) for r in found} == {(i, i) for i in range(len(items))}
+    assert all(0.8 <= r.similarity < 0.86 for r in found)
+
+
 def test_licence_notices(documents, odd_docs, no_docs):
     model = train_notices(documents)
     found = {(r.doc_id, r.paragraph) for r in licence_notices(documents, model).collect()}

@@ -2,9 +2,10 @@
 
 A window of an item's own length is compared with the item in three steps: it must share a
 word shingle with it (without one their similarity is zero), its SimHash must lie within a
-bit radius, and the exact weighted-shingle similarity then decides.  The radius search cuts
-fingerprints into blocks: within ``radius`` bits, one of ``BLOCKS`` blocks differs in at most
-``radius // BLOCKS`` bits, and a table lists the items near each possible block value.
+bit radius, and the exact weighted-shingle similarity then decides.  The radius is wide enough
+for the fingerprints of windows at the least similarity.  So wide a radius leaves a table of
+nearby block values nothing to rule out; a fingerprint is compared with those of all items of
+the window's length at once.
 
 Items are taken in batches of bounded size, each sent to all tasks, so the documents are read
 once per batch however large the benchmark grows.
@@ -15,7 +16,6 @@ from __future__ import annotations
 from collections import Counter, defaultdict
 from collections.abc import Iterator
 from functools import reduce
-from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
@@ -24,7 +24,6 @@ from pyspark.sql import functions as F
 
 from tunelake.llm.rows import id_column, mix, raw_texts, slices, window_hashes, word_hashes
 
-BLOCKS, BLOCK_BITS = 4, 16
 #: UTF-8 bytes of item text sent to the tasks at once.
 BATCH_BYTES = 4_000_000
 FOUND = "_id bigint, _key bigint, item_id bigint, first_word bigint, last_word bigint, distance int, similarity double"
@@ -52,14 +51,12 @@ def similarity(a: Counter, b: Counter) -> float:
 
 
 class ItemIndex:
-    """The items of one batch: by shingle, and by blocks of their fingerprints."""
+    """The items of one batch: by shingle, and their fingerprints by length."""
 
     def __init__(self, items: list[tuple[int, str]], shingle: int, radius: int):
         self.shingle, self.radius = shingle, radius
         self.ids, self.words, self.prints, self.bags = [], [], [], []
         self.places: dict[int, list[tuple[int, int]]] = defaultdict(list)
-        self.near: list[dict[int, set[int]]] = [defaultdict(set) for _ in range(BLOCKS)]
-        flips = [sum(1 << b for b in bits) for n in range(radius // BLOCKS + 1) for bits in combinations(range(BLOCK_BITS), n)]
         for item_id, text in items:
             hashes, words = shingle_hashes(text.encode(), shingle)
             if not words:
@@ -71,22 +68,17 @@ class ItemIndex:
             self.bags.append(Counter(hashes.tolist()))
             for at, value in enumerate(hashes.tolist()):
                 self.places[value].append((number, at))
-            for block in range(BLOCKS):
-                value = self._block(self.prints[-1], block)
-                for flip in flips:
-                    self.near[block][value ^ flip].add(number)
         self.known = np.sort(np.fromiter(self.places, np.uint64, len(self.places)))
         self.short = sorted({min(shingle, n) for n in self.words})
+        lengths, prints = np.array(self.words, np.int64), np.array(self.prints, np.uint64)
+        self.of_length = {n: (own := np.flatnonzero(lengths == n), prints[own]) for n in set(self.words)}
 
-    @staticmethod
-    def _block(value: int, block: int) -> int:
-        return value >> (block * BLOCK_BITS) & ((1 << BLOCK_BITS) - 1)
-
-    def within(self, value: int) -> dict[int, int]:
-        """Items whose fingerprint lies within the radius, with the bit distance."""
-        candidates = set().union(*(self.near[b].get(self._block(value, b), ()) for b in range(BLOCKS)))
-        distances = {i: (self.prints[i] ^ value).bit_count() for i in candidates}
-        return {i: d for i, d in distances.items() if d <= self.radius}
+    def within(self, value: int, length: int) -> dict[int, int]:
+        """Items of ``length`` words whose fingerprint lies within the radius, with the bit distance."""
+        items, prints = self.of_length[length]
+        distances = np.bitwise_count(prints ^ np.uint64(value))
+        near = distances <= self.radius
+        return dict(zip(items[near].tolist(), distances[near].tolist()))
 
     def search(self, text: bytes, least: float) -> Iterator[tuple[int, int, int, int, float]]:
         """(item number, first word, last word, bits apart, similarity) of every window that matches."""
@@ -104,11 +96,11 @@ class ItemIndex:
                         windows[start, self.words[item]] = None
             for start, length in windows:
                 inside = hashes[start : start + length - width + 1]
-                near = self.within(fingerprint(inside))
+                near = self.within(fingerprint(inside), length)
                 if near:
                     bag = Counter(inside.tolist())
                     for item, bits in near.items():
-                        if self.words[item] == length and (alike := similarity(bag, self.bags[item])) >= least:
+                        if (alike := similarity(bag, self.bags[item])) >= least:
                             yield item, start, min(start + length, len(words)) - 1, bits, alike
 
 
@@ -138,7 +130,7 @@ SCHEMA = pa.schema(
 
 
 def contaminated(
-    docs: DataFrame, benchmark: DataFrame, shingle: int = 5, least: float = 0.8, radius: int = 15
+    docs: DataFrame, benchmark: DataFrame, shingle: int = 5, least: float = 0.8, radius: int = 24
 ) -> DataFrame:
     """Documents that hold a benchmark item: one row per document and item, at its best window.
 
