@@ -41,12 +41,32 @@ def test_every_edited_item_near_the_limit_is_found(spark):
 
 def test_licence_notices(documents, odd_docs, no_docs):
     model = train_notices(documents)
-    found = {(r.doc_id, r.paragraph) for r in licence_notices(documents, model).collect()}
+    rows = licence_notices(documents, model).collect()
+    found = {(r.doc_id, r.paragraph) for r in rows}
     lines = [(d.doc_id, n, line) for d in documents.collect() for n, line in enumerate(d.text.split("\n"))]
-    assert found == {(i, n) for i, n, line in lines if "icensed under" in line or "MIT License" in line}
+    assert found == {(i, n) for i, n, line in lines if "icensed under" in line or "MIT License" in line or "rights reserved" in line}
+    reserved = {(i, n) for i, n, line in lines if "rights reserved" in line}
+    assert reserved and reserved == {(r.doc_id, r.paragraph) for r in rows if r.licence == "unknown"}
     assert licence_notices(odd_docs, model).count() == 0 == licence_notices(no_docs, train_notices(no_docs)).count()
 
 
+def test_notices_of_unlisted_families_are_unknown(spark, documents):
+    """Also where a notice shares no two words in a row with a known one, and where the training has seen it."""
+    notices = ["Distributed under the Artistic License 2.0", "Reserved: license, copyright, rights", "Released under the Zlib License."]
+    docs = spark.createDataFrame([(i, f"{n}\n\n \n{n}") for i, n in enumerate(notices)], "doc_id bigint, text string")
+    plain = documents.select("doc_id", "text")
+    for model in (train_notices(plain), train_notices(plain.union(docs))):
+        found = {(r.doc_id, r.paragraph, r.licence) for r in licence_notices(docs, model).collect()}
+        assert found == {(i, n, "unknown") for i in range(len(notices)) for n in (0, 3)}
+
+
+def test_unknown_and_common_words_are_no_notices(spark, documents):
+    draw = random.Random(6)
+    texts = [" ".join(f"x{draw.randrange(10**9)}" for _ in range(1 + i % 400)) for i in range(2000)] + ["The.", "with", "Free"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    assert licence_notices(docs, train_notices(documents)).count() == 0
+
+
 def test_quality_on_held_out_labels(spark, sf001):
     labels = spark.read.parquet(f"{sf001}/labels.parquet")
     held = quality_scores(spark, sf001).where("held_out").join(labels, "doc_id")

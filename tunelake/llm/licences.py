@@ -3,13 +3,15 @@
 A logistic regression over word unigrams and bigrams gives each paragraph a probability for
 every family and for plain text.  It is trained on the notices below, varied the way notices
 vary (cut short, embedded in other words), and on ordinary paragraphs of the documents at hand.
-The probability from which a notice is believed is set on ordinary paragraphs left out of the
-training.  A believed family must then resemble one of its own notices; a paragraph that does
-not is reported as ``unknown``.
+Paragraphs that speak of licences or rights are no examples of plain text.  The probability from
+which a notice is believed is set on ordinary paragraphs left out of the training.  Every believed
+notice is reported: under its family where it resembles one of the family's own notices, and
+otherwise as ``unknown``, as are notices that name no family or one not listed here.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -20,6 +22,8 @@ from pyspark.sql import functions as F
 
 from tunelake.llm.rows import id_column, mix, raw_texts, slices, word_hashes
 
+#: What a notice is called whose family is not known.
+UNKNOWN = "unknown"
 #: Usual wordings of licence notices, by family.
 NOTICES = {
     "Apache-2.0": [
@@ -59,12 +63,36 @@ NOTICES = {
         "Licensed under CC BY-NC 4.0.",
         "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License.",
     ],
+    UNKNOWN: [
+        "All rights reserved.",
+        "Copyright (c) 2020 by the authors. All rights reserved.",
+        "Copyright © 2020 the original author or authors.",
+        "Copyright 2020 Example Company",
+        "License: see the file LICENSE",
+        "License: ISC",
+        "Alle Rechte vorbehalten.",
+        "Tous droits réservés.",
+        "Todos los derechos reservados.",
+        "Tutti i diritti riservati.",
+        "This work is in the public domain.",
+        "No part of this publication may be reproduced without the prior written permission of the publisher.",
+        "Licensed under the Eclipse Public License, version 2.0.",
+        "Released under the ISC License.",
+        "Distributed under the terms of the license in the LICENSE file.",
+        "SPDX-License-Identifier: Unlicense",
+    ],
 }
 FAMILIES = list(NOTICES)
 PLAIN = len(FAMILIES)
 BUCKETS = 1 << 16
 #: Ordinary paragraphs used for training and for setting the limit, at most.
 ORDINARY = 3000
+#: Head start of plain text: a paragraph of which no word is known is a notice once in ten.
+HEAD_START = np.append(np.zeros(PLAIN), np.log(9 * PLAIN))
+#: Wordings of rights and licences, which no example of plain text may hold.
+RIGHTS = re.compile(
+    "li[cz]en[cszt]|copyright|©|spdx|public domain|rights reserved|rechte vorbehalten|droits réservés|derechos reservados|diritti riservati".encode()
+)
 #: Letters in lower case, ASCII punctuation as spaces, line feeds kept.
 NORMAL = bytes(c + 32 if 65 <= c <= 90 else c if c == 10 or c >= 128 or chr(c).isalnum() else 32 for c in range(256))
 
@@ -72,7 +100,8 @@ NORMAL = bytes(c + 32 if 65 <= c <= 90 else c if c == 10 or c >= 128 or chr(c).i
 def paragraph_features(lines: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     """Buckets of the unigrams and bigrams of several paragraphs, end to end, and where each begins.
 
-    Every paragraph has one bucket more than words and pairs (bucket 0), so none is empty.
+    Each bucket counts once, so repeated words do not add up to a notice.  Every paragraph has
+    bucket 0 besides, so none is empty.
     """
     counts = np.fromiter((len(line.split()) for line in lines), np.int64, len(lines))
     words = word_hashes(b" ".join(lines))
@@ -82,9 +111,8 @@ def paragraph_features(lines: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     inner[first[counts > 0]] = False  # a paragraph's first word has no word before it
     pairs = mix(np.roll(words, 1) * np.uint64(3) + words)[inner]
     keys = np.concatenate([np.zeros(len(lines), np.int64), *((x >> np.uint64(48)).astype(np.int64) for x in (words, pairs))])
-    order = np.argsort(np.concatenate([np.arange(len(lines)), owner, owner[inner]]), kind="stable")
-    sizes = 1 + counts + np.maximum(counts - 1, 0)
-    return keys[order], np.cumsum(sizes) - sizes
+    places = np.unique(np.concatenate([np.arange(len(lines)), owner, owner[inner]]) * BUCKETS + keys)
+    return places % BUCKETS, np.searchsorted(places, np.arange(len(lines)) * BUCKETS)
 
 
 def bigrams(line: bytes) -> set[tuple[bytes, bytes]]:
@@ -111,7 +139,7 @@ class NoticeModel:
     def probabilities(self, lines: list[bytes]) -> np.ndarray:
         """One row per paragraph: a probability for each family, then for plain text."""
         keys, begins = paragraph_features(lines)
-        sums = np.add.reduceat(self.weights[keys], begins, axis=0) / np.sqrt(np.diff([*begins, len(keys)]))[:, None]
+        sums = np.add.reduceat(self.weights[keys], begins, axis=0) / np.sqrt(np.diff([*begins, len(keys)]))[:, None] + HEAD_START
         e = np.exp(sums - sums.max(axis=1, keepdims=True))
         return e / e.sum(axis=1, keepdims=True)
 
@@ -126,24 +154,27 @@ def _variants(notice: bytes, fill: list[bytes], random: np.random.Generator) ->
 
 
 def train_notices(docs: DataFrame, ordinary: int = ORDINARY, rounds: int = 8) -> NoticeModel:
-    """Train on the notices and at most ``ordinary`` paragraphs of ``docs`` that resemble none."""
+    """Train on the notices and at most ``ordinary`` paragraphs of ``docs`` that are no notices."""
     lines = docs.select(F.explode(F.split("text", "\n")).alias("line")).where("line rlike '[^ ]'").select(F.substring("line", 1, 2000).alias("line"))
     # The last step on the cluster merges what the tasks offer, so only the sample reaches the driver.
     drawn = lines.distinct().orderBy(F.xxhash64("line"), "line").limit(ordinary).repartition(1).collect()
     sample = [line.encode().translate(NORMAL).replace(b"\n", b" ") for line in sorted(r.line for r in drawn)]
-    sample = [s for s in sample if max(resemblance(s, f) for f in range(PLAIN)) < 0.2]
+    sample = [s for s in sample if not RIGHTS.search(s) and max(resemblance(s, f) for f in range(PLAIN)) < 0.2]
     random = np.random.default_rng(11)
     fill = [w for s in sample[:200] for w in s.split()]
     held, learn = sample[::3], [s for i, s in enumerate(sample) if i % 3]
     examples = [(v, f) for f in range(PLAIN) for n in NOTICES[FAMILIES[f]] for v in _variants(n.encode().translate(NORMAL), fill, random)]
     examples += [(s, PLAIN) for s in learn]
+    # A notice's words that any text may hold are no notice when they stand alone.
+    alone = sorted({w for notices in NOTICES.values() for n in notices for w in n.encode().translate(NORMAL).split()})
+    examples += [(w, PLAIN) for w in alone if not RIGHTS.search(w)]
     keys, begins = paragraph_features([x for x, _ in examples])
     rows = np.split(keys, begins[1:])
     weights, squares = np.zeros((BUCKETS, PLAIN + 1)), np.full((BUCKETS, 1), 1e-2)
     for _ in range(rounds):
         for i in random.permutation(len(rows)):
             scale = len(rows[i]) ** -0.5
-            z = weights[rows[i]].sum(axis=0) * scale
+            z = weights[rows[i]].sum(axis=0) * scale + HEAD_START
             p = np.exp(z - z.max())
             slope = p / p.sum()
             slope[examples[i][1]] -= 1
@@ -167,7 +198,7 @@ def licence_notices(docs: DataFrame, model: NoticeModel, alike: float = 0.6) ->
 
     Returns ``_id``, ``_key``, ``doc_id``, ``paragraph`` (0-based line), ``licence`` (a family, or ``unknown``
     where the paragraph holds less than ``alike`` of any notice of the family found),
-    ``probability`` and ``resemblance``.  Null and empty texts hold none.
+    ``probability`` and ``resemblance``.  Null and empty texts and blank lines hold none.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
@@ -180,13 +211,13 @@ def licence_notices(docs: DataFrame, model: NoticeModel, alike: float = 0.6) ->
             chances = model.probabilities(lines)
             rows = []
             for at in np.flatnonzero(1 - chances[:, PLAIN] >= model.believed).tolist():
-                family = int(chances[at, :PLAIN].argmax())
-                held = resemblance(lines[at], family)
-                if held > 0:
+                if lines[at].strip():
+                    family = int(chances[at, :PLAIN].argmax())
+                    held = resemblance(lines[at], family)
                     owner = int(np.searchsorted(np.cumsum(sizes), at, side="right"))
                     rows.append({
                         "_id": batch.column("_id")[owner], "_key": batch.column("_key")[owner], "paragraph": at - int(sizes[:owner].sum()),
-                        "licence": FAMILIES[family] if held >= alike else "unknown", "probability": float(1 - chances[at, PLAIN]), "resemblance": held,
+                        "licence": FAMILIES[family] if held >= alike else UNKNOWN, "probability": float(1 - chances[at, PLAIN]), "resemblance": held,
                     })
             if rows:
                 yield pa.RecordBatch.from_pylist(rows, FOUND)
