@@ -27,6 +27,19 @@ def test_counts_and_labelled_quality(spark, documents, sf001):
     assert sum(kept[0]) <= 0.2 * len(kept[0])
 
 
+def test_each_source_is_judged_by_itself_whatever_its_size(spark):
+    """Long texts are ordinary in one source and stand apart in another, both small, and one row more changes little."""
+    draw = np.random.default_rng(8)
+    text = lambda words: " ".join("".join(map(chr, draw.integers(97, 123, draw.integers(2, 9)))) for _ in range(words))
+    rows = [(i, text(int(draw.integers(3000, 5000))), "en", "long") for i in range(60)]
+    rows += [(100 + i, text(int(draw.integers(40, 60))), "en", "short") for i in range(99)] + [(300, text(4000), "en", "short")]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, lang string, source string")
+    before, after = ({r.doc_id: r.distance for r in judge_documents(d).collect()} for d in (docs.where("doc_id <> 198"), docs))
+    typical = np.median([d for i, d in after.items() if i < 100])
+    assert after[300] > 4 * typical
+    assert all(abs(after[i] - d) < 0.2 * d + 0.5 for i, d in before.items())
+
+
 def test_odd_rows(odd_docs, no_docs):
     found = judge_documents(odd_docs).collect()
     assert len(found) == odd_docs.count()

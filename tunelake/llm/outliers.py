@@ -6,6 +6,10 @@ covariance that outliers cannot pull: the minimum covariance determinant, found
 to the half of the documents that lie closest until it settles.  A document is rejected when
 its Mahalanobis distance from its own group is too large.
 
+A few documents say little about their source.  Each estimate is therefore a weighted mean of
+what the source's own documents show and the estimate of its language, and the weight of the
+source grows smoothly with its documents.
+
 The fit runs as aggregations over a small table of statistics, so no group is ever gathered.
 """
 
@@ -33,8 +37,9 @@ CORE, REFITS = 0.75, 4
 FARTHEST = 24.3
 #: Parts in which a group meets its shape, so that one holding most documents is spread out.
 SALTS = 32
-#: Groups with fewer documents are described together with the others of their language.
-LEAST_ROWS = 100
+#: How many documents of a source weigh as much as the estimate of its language: one for each
+#: different entry of a covariance.
+STEADY = len(MEASURES) * (len(MEASURES) + 1) // 2
 
 
 def text_counts(text: bytes) -> tuple[int, ...]:
@@ -134,7 +139,10 @@ def _meet(rows: DataFrame, per_group: DataFrame) -> DataFrame:
 
 
 def group_shapes(stats: DataFrame) -> DataFrame:
-    """Robust ``centre`` and ``inverse`` covariance of ``x`` for each ``group`` (a string)."""
+    """Robust ``centre`` and ``inverse`` covariance of ``x`` for each ``group`` (a string).
+
+    Each group leans on the one named by ``wider``, which is among the groups and leans on itself.
+    """
     size = range(len(MEASURES))
     pairs = list(combinations_with_replacement(size, 2))
     least = np.square(list(MEASURES.values())).tolist()
@@ -144,18 +152,23 @@ def group_shapes(stats: DataFrame) -> DataFrame:
     ])
     # Start from medians and the smallest meaningful spread.
     start = np.diag(1 / np.array(least)).ravel().tolist()
+    lean = lambda own, wide: F.zip_with(own, wide, lambda a, b: (F.col("rows") * a + STEADY * b) / (F.col("rows") + STEADY))
     shapes = stats.groupBy("group").agg(
         F.array(*[F.percentile_approx(F.get("x", F.lit(i)), 0.5, 1000) for i in size]).alias("centre")
     ).withColumn("inverse", F.array(*[F.lit(float(v)) for v in start]))
     for _ in range(REFITS):
-        near = _meet(stats, shapes.checkpoint()).select("group", "salt", "x", _squared_distance().alias("distance"))
+        near = _meet(stats, shapes.checkpoint()).select("group", "wider", "salt", "x", _squared_distance().alias("distance"))
         limits = near.groupBy("group").agg(F.percentile_approx("distance", CORE, 1000).alias("limit"))
         core = _meet(near, limits).where(F.col("distance") <= F.col("limit"))
         spread = [F.covar_pop(F.get("x", F.lit(i)), F.get("x", F.lit(j))) for i, j in pairs]
-        fitted = core.groupBy("group").agg(
-            F.array(*[F.avg(F.get("x", F.lit(i))) for i in size]).alias("centre"), F.array(*spread).alias("spread")
+        fitted = core.groupBy("group", "wider").agg(
+            F.count(F.lit(1)).alias("rows"), F.array(*[F.avg(F.get("x", F.lit(i))) for i in size]).alias("centre"), F.array(*spread).alias("spread")
+        ).checkpoint()
+        wide = fitted.where("group = wider").select("wider", F.col("centre").alias("wide_centre"), F.col("spread").alias("wide_spread"))
+        steadied = fitted.join(F.broadcast(wide), "wider").select(
+            "group", lean(F.col("centre"), F.col("wide_centre")).alias("centre"), lean(F.col("spread"), F.col("wide_spread")).alias("spread")
         )
-        shapes = fitted.select("group", "centre", inverse(matrix, len(size)).alias("inverse"))
+        shapes = steadied.select("group", "centre", inverse(matrix, len(size)).alias("inverse"))
     return shapes.checkpoint()
 
 
@@ -170,14 +183,11 @@ def judge_documents(docs: DataFrame) -> DataFrame:
     failed = (F.col("n_words") < 20) | (100 * F.col("n_repeat_words") > 30 * F.col("n_words"))
     stats = counted.where(~failed).withColumn("x", F.array(*_measures().values()))
     name = lambda *parts: F.to_json(F.array(*parts), {"ignoreNullFields": "false"})
-    large = stats.groupBy("lang", "source").agg(F.count(F.lit(1)).alias("rows")).where(F.col("rows") >= LEAST_ROWS)
-    large = large.select(F.col("lang").alias("_lang"), F.col("source").alias("_source"), F.lit(True).alias("_large"))
-    same = F.col("lang").eqNullSafe(F.col("_lang")) & F.col("source").eqNullSafe(F.col("_source"))
-    stats = stats.join(large, same, "left").select(
-        *counted.columns, "x", F.when(F.col("_large"), name("lang", "source")).otherwise(name("lang")).alias("group"),
-        F.pmod("_key", F.lit(SALTS)).cast("int").alias("salt"),
+    stats = stats.select(
+        *counted.columns, "x", name("lang", "source").alias("group"), name("lang").alias("wider"), F.pmod("_key", F.lit(SALTS)).cast("int").alias("salt")
     )
-    far = _meet(stats, group_shapes(stats)).withColumn("distance", _squared_distance())
+    members = stats.select(F.explode(F.array("group", "wider")).alias("group"), "wider", "salt", "x")
+    far = _meet(stats, group_shapes(members)).withColumn("distance", _squared_distance())
     rest = counted.where(failed).withColumn("distance", F.lit(None).cast("double"))
     return far.select(*rest.columns).union(rest).select(
         *DOCUMENT, id_column(), *COUNTS, failed.alias("base_failed"), "distance",
