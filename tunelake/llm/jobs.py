@@ -7,13 +7,21 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tunelake.llm import byte_bpe, decontamination, fingerprints, licences, line_windows, outliers, quality_model, resharding, substrings
+from tunelake.llm import byte_bpe, decontamination, fingerprints, licences, line_windows, outliers, quality_model, resharding, substrings, url_filter
 from tunelake.llm.rows import id_column
 from tunelake.session import checkpoint_root, scratch_dir
 
 #: Shards that a collection is levelled to.
 SHARDS = 16
 
+#: Addresses that editors decided on, whatever the model says.
+URL_RULES = [
+    url_filter.Rule("block", "net"),
+    url_filter.Rule("allow", "example.net", "/en/"),
+    url_filter.Rule("block", "example.com", "/de/"),
+    url_filter.Rule("allow", "org", "/fr/"),
+]
+
 
 def read(spark: SparkSession, sf_dir: str, table: str) -> DataFrame:
     checkpoint_root(spark)
@@ -86,3 +94,20 @@ def quality_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1, F.lit(False))
     scores = quality_model.score_documents(docs, quality_model.train(docs, labels.where(~held_out)))
     return scores.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def labelled_urls(pages: DataFrame, labels: DataFrame) -> DataFrame:
+    """URLs whose document was labelled: blocked where it is bad or toxic.
+
+    The last number in a page's path is the doc_id of the document it shows.
+    """
+    number = F.regexp_extract(url_filter.path_of(F.col("url")), r"/(\d{1,18})(?:\.html)?/?$", 1)
+    known = labels.select("doc_id", ((F.col("quality") == 0) | (F.col("toxic") == 1)).alias("blocked"))
+    return pages.select("url", number.try_cast("bigint").alias("doc_id")).join(known, "doc_id").select("url", "blocked")
+
+
+def url_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per page: host, path, the rule that decides on it, and whether it is allowed."""
+    pages = read(spark, sf_dir, "pages").select("page_id", "url")
+    model = url_filter.train(labelled_urls(pages, read(spark, sf_dir, "labels")))
+    return url_filter.judge_urls(pages, URL_RULES, model)
