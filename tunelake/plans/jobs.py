@@ -25,6 +25,7 @@ from tunelake.operators import (
     upsert_columns,
 )
 from tunelake.plans import listening, quality, queries, star
+from tunelake.plans.user_state import user_batch
 from tunelake.session import use_utc
 from tunelake.tables import read_table
 
@@ -316,16 +317,6 @@ def event_log_dedupe(spark: SparkSession, root: str) -> DataFrame:
 # ---------------------------------------------------------------- users merges
 
 
-def _user_batch(events: DataFrame) -> DataFrame:
-    rows = star.user_rows(events)
-    return rows.select(
-        F.col("user_id").cast("bigint").alias("user_id"),
-        F.col("firstName").alias("first_name"),
-        F.col("lastName").alias("last_name"),
-        "gender", "level", "ts", "sessionId", "itemInSession", "src_file",
-    )
-
-
 def _first_play_order() -> list:
     return ["ts", "sessionId", "itemInSession", "src_file", (F.col("level") != "paid"),
             "first_name", "last_name", "gender", "level"]
@@ -334,13 +325,13 @@ def _first_play_order() -> list:
 def users_insert_ignore(spark: SparkSession, root: str) -> DataFrame:
     """Insert users absent from the prior dimension, from each new user's first play."""
     target = _t(spark, root, "user_dim_prior")
-    batch = _user_batch(_events(spark, root))
+    batch = user_batch(_events(spark, root))
     return insert_ignore(target, batch, ["user_id"], _first_play_order())
 
 
 def merge_user_levels(target: DataFrame, events: DataFrame) -> DataFrame:
     """Upsert users: insert unseen users from their first play, set every batch user's latest level."""
-    batch = _user_batch(events)
+    batch = user_batch(events)
     return upsert_columns(
         target, batch, ["user_id"], ["level"],
         insert_order=_first_play_order(),
@@ -761,11 +752,12 @@ def songplays_month_rebuild(spark: SparkSession, root: str, year: int = 2018, mo
 def star_upsert_merge(spark: SparkSession, root: str) -> DataFrame:
     """Merge the catalogue and log into a star schema holding the prior users; return users."""
     from tunelake.plans.loads import merge_batch, reset_star_tables
+    from tunelake.plans.user_state import store_users
 
     events, catalog = _events(spark, root), _catalog(spark, root)
     store = _store(spark, "merge")
     reset_star_tables(store)
-    store.write(_t(spark, root, "user_dim_prior"), "users")
+    store_users(store, _t(spark, root, "user_dim_prior"))
     merge_batch(store, events, catalog)
     merge_batch(store, events, catalog)
     return store.read("users")

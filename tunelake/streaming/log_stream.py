@@ -15,8 +15,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tunelake.functions import epoch_ms_to_timestamp
 from tunelake.plans import star
+from tunelake.plans.store import TableStore
+from tunelake.plans.user_state import merge_into_users, state_of_plays
 from tunelake.schemas import LOG_RECORD, STAGED_LOG
 from tunelake.session import path_exists
+from tunelake.sources.json_records import parsed, stage_log_parsed
 
 LOG_FILE_RECORD = T.StructType(LOG_RECORD.fields + [T.StructField("src_file", T.StringType())])
 
@@ -132,36 +135,39 @@ def start_songplays_append(stream: DataFrame, catalog: DataFrame, out: str, chec
 # ---------------------------------------------------------------- landing ingest: users merge and plays
 
 
-def ingest_batch(lines: DataFrame, batch_id: int, store, plays_out: str) -> None:
-    """Stage one batch of landing log lines, upsert users on level and store the batch's rows.
+def ingest_batch(lines: DataFrame, batch_id: int, place: str) -> None:
+    """Stage a batch of landing log lines, and note the first and latest play of each of its users.
 
-    The users merge is idempotent, and the staged rows go to the batch's own partition,
-    so a replayed batch changes nothing.
+    Both go to the batch's own partition, below ``log`` and ``user_changes``, so a replayed batch
+    rewrites itself, and no table is rewritten however many users there are.
     """
-    from tunelake.plans.jobs import merge_user_levels
-    from tunelake.sources.json_records import parsed, stage_log_parsed
-
     staged = stage_log_parsed(lines.select("path", parsed("value").alias("m")).where(F.col("m").isNotNull()))
-    staged = staged.select(*[f.name for f in STAGED_LOG.fields], "path")
-    (staged.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(plays_out))
-    as_events = staged.where(F.col("page") == star.PLAY_PAGE).select(
-        F.col("user_id").cast("string").alias("userId"), F.col("first_name").alias("firstName"),
-        F.col("last_name").alias("lastName"), "gender", "level", "ts", F.col("session_id").alias("sessionId"),
-        F.col("item_in_session").alias("itemInSession"), F.col("path").alias("src_file"), "page",
-    )
-    store.replace_from_self("users", lambda t: merge_user_levels(t, as_events))
+    log = f"{place}/log/batch_id={batch_id}"
+    staged.select(*[f.name for f in STAGED_LOG.fields], "path").write.mode("overwrite").parquet(log)
+    plays = lines.sparkSession.read.parquet(log).where(
+        (F.col("page") == star.PLAY_PAGE) & F.col("user_id").isNotNull() & F.col("first_name").isNotNull() & F.col("last_name").isNotNull())
+    batch = plays.withColumnsRenamed({"session_id": "sessionId", "item_in_session": "itemInSession", "path": "src_file"})
+    state_of_plays(batch).write.mode("overwrite").parquet(f"{place}/user_changes/batch_id={batch_id}")
+
+
+def publish_users(store: TableStore, place: str) -> None:
+    """Bring the stored users up to date with every batch ingested so far.
+
+    The order of batches does not matter, and merging one again changes nothing.
+    """
+    if path_exists(store.spark, f"{place}/user_changes"):
+        merge_into_users(store, store.spark.read.parquet(f"{place}/user_changes").drop("batch_id"))
 
 
-def read_landing_stream(spark: SparkSession, folder: str, files_per_batch: int = 1) -> DataFrame:
-    """Landing log files as a stream of text lines, file by file, with each line's file path."""
+def read_landing_stream(spark: SparkSession, folder: str, files_per_batch: int = 100, names: str = "*.json") -> DataFrame:
+    """Landing log files as a stream of text lines with each line's file path."""
     return (spark.readStream.format("text").option("maxFilesPerTrigger", files_per_batch)
-            .option("recursiveFileLookup", "true").option("pathGlobFilter", "*.json").load(folder)
+            .option("recursiveFileLookup", "true").option("pathGlobFilter", names).load(folder)
             .select("value", F.col("_metadata.file_path").alias("path")))
 
 
-def start_landing_ingest(stream: DataFrame, store, plays_out: str, checkpoint: str,
-                         available_now: bool = True) -> StreamingQuery:
-    writer = (stream.writeStream.foreachBatch(lambda df, bid: ingest_batch(df, bid, store, plays_out))
+def start_landing_ingest(stream: DataFrame, place: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+    """Ingest arriving files below ``place``; the checkpoint remembers each file, so none is read twice."""
+    writer = (stream.writeStream.foreachBatch(lambda df, bid: ingest_batch(df, bid, place))
               .option("checkpointLocation", checkpoint))
     return _run(writer, available_now)
