@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tunelake.schemas import STAGED_LOG
-from tunelake.sinks import write_partitioned
+from tunelake.sinks import replace_partitions
 from tunelake.sources.json_records import LOG_PREFIX, stage_log_lines
 
 _FILE_DATE = r"(\d{4})/(\d{2})/(\d{4}-\d{2}-\d{2})[^/]*\.json$"
@@ -27,8 +27,9 @@ def load_log_day(lines: DataFrame, target: str, run_date: str | None) -> None:
     """Stage the run date's files and overwrite only that date's partition of ``target``.
 
     Loading the same date again, or dates in any order, leaves the union of the
-    single-date results.  Without a date every file is loaded under its own date.
+    single-date results; a date whose files are gone ends up empty.  Without a date every file
+    is loaded under its own date.
     """
     staged = stage_log_lines(day_files(lines, run_date), keep=("run_date",))
     out = staged.select(*[f.name for f in STAGED_LOG.fields], "run_date")
-    write_partitioned(out, target, ["run_date"], mode="overwrite", dynamic=True)
+    replace_partitions(out, target, ["run_date"], [[run_date]] if run_date else [])

@@ -2,13 +2,15 @@
 
 Inputs are Parquet tables named ``song_catalog``, ``listen_events``, ``landing_files``,
 ``user_dim_prior`` and ``bike_trips`` inside that folder.  Each job sets the session time
-zone to UTC, reads only what it needs and returns a lazy DataFrame; jobs that store
-tables write them under a fresh folder beside the session's checkpoints and return what
-they stored, read back.
+zone to UTC, reads only what it needs and returns a lazy DataFrame.  Jobs that store tables take
+the folder as ``place`` and work on what an earlier run left there; without one they use a fresh
+folder beside the session's checkpoints.  They return what they stored, read back.
 """
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,13 +22,14 @@ from tunelake.operators import (
     match_like,
     match_title,
     match_title_artist,
+    removal_report,
     remove_duplicates,
     surrogate_id,
     upsert_columns,
 )
 from tunelake.plans import listening, quality, queries, star
 from tunelake.plans.user_state import user_batch
-from tunelake.session import use_utc
+from tunelake.session import scratch_dir, use_utc
 from tunelake.tables import read_table
 
 PLAY_MATCH_COLUMNS = ["ts", "sessionId", "itemInSession", "userId", "src_file", "song", "artist", "song_id", "artist_id"]
@@ -114,9 +117,10 @@ def songplay_surrogate_ids(spark: SparkSession, root: str) -> DataFrame:
     return surrogate_id(star.songplay_rows(_events(spark, root), _catalog(spark, root)))
 
 
-def fact_conform_rejects(spark: SparkSession, root: str) -> DataFrame:
-    """Matched candidates that break the fact's required-column rules, with the reason."""
-    return star.fact_rejects(_events(spark, root), _catalog(spark, root))
+def fact_conform_rejects(spark: SparkSession, root: str, place: str | None = None) -> DataFrame:
+    """Matched candidates that break the fact's required-column rules, stored beside the accepted rows."""
+    events, catalog = _events(spark, root), _catalog(spark, root)
+    return star.conform_fact(events, catalog, place or scratch_dir(spark, "candidates"))[1]
 
 
 # ---------------------------------------------------------------- matching
@@ -276,6 +280,11 @@ def station_daily_balance(spark: SparkSession, root: str) -> DataFrame:
     return listening.station_daily_balance(trips)
 
 
+def songs_played_together(spark: SparkSession, root: str) -> DataFrame:
+    """For each song the ten songs most often heard in the same sessions."""
+    return queries.songs_played_together(_fact_rows(spark, root))
+
+
 # ---------------------------------------------------------------- session tables and log clean-up
 
 
@@ -391,9 +400,16 @@ def catalog_duplicate_keys(spark: SparkSession, root: str) -> DataFrame:
     return quality.catalog_duplicate_keys(_catalog(spark, root))
 
 
-def catalog_remove_duplicates(spark: SparkSession, root: str) -> DataFrame:
-    """The catalogue with rows of repeated song ids reduced to their distinct set."""
-    return remove_duplicates(_catalog(spark, root).drop("src_file"), ["song_id"])
+def catalog_remove_duplicates(spark: SparkSession, root: str, place: str | None = None) -> DataFrame:
+    """The catalogue with rows of repeated song ids reduced to their distinct set.
+
+    The rows are stored as ``catalog``, beside ``removal_report``: the rows before, after and removed.
+    """
+    store = _store(spark, "catalog", place)
+    catalog = _catalog(spark, root).drop("src_file")
+    store.write(remove_duplicates(catalog, ["song_id"]), "catalog")
+    store.write(removal_report(catalog, store.read("catalog"), "catalog"), "removal_report")
+    return store.read("catalog")
 
 
 def duration_facts_by_year(spark: SparkSession, root: str) -> DataFrame:
@@ -423,8 +439,7 @@ def star_quality_gate(spark: SparkSession, root: str, fail_on_null: bool = False
         "time": star.build_time(events),
         "songplays": star.build_songplays(events, catalog),
     })
-    checked = quality.quality_gate(report, fail_on_null)
-    return spark.createDataFrame(checked.collect(), checked.schema)
+    return quality.quality_gate(report, fail_on_null)
 
 
 def warehouse_counts(events: DataFrame, catalog: DataFrame) -> DataFrame:
@@ -435,63 +450,63 @@ def warehouse_counts(events: DataFrame, catalog: DataFrame) -> DataFrame:
     return quality.table_counts(tables)
 
 
-def warehouse_star_build(spark: SparkSession, root: str) -> DataFrame:
-    """Stage, build with title-and-artist matching, remove repeats and report table counts.
+def _warehouse(spark: SparkSession, name: str, place: str | None):
+    from tunelake.plans.warehouse import Warehouse
 
-    The tables are stored in a fresh catalog database; the returned counts are read from
-    the stored tables.
-    """
+    location = place or scratch_dir(spark, name)
+    return Warehouse(spark, _database_name(name, location), location)
+
+
+def warehouse_star_build(spark: SparkSession, root: str, place: str | None = None) -> DataFrame:
+    """Stage, build with title-and-artist matching, remove repeats and report the stored tables' counts."""
     from tunelake.plans import warehouse
-    from tunelake.session import scratch_dir
 
-    events, catalog = _events(spark, root), _catalog(spark, root)
-    location = scratch_dir(spark, "warehouse")
-    wh = warehouse.Warehouse(spark, _database_name("warehouse", location), location)
-    run = wh.build(events, catalog)
+    run = _warehouse(spark, "warehouse", place).build(_events(spark, root), _catalog(spark, root))
     rows = [(t, run.counts[t]) for t in warehouse.STAGING + warehouse.ANALYTICS]
     return spark.createDataFrame(rows, "table_name string, row_count bigint")
 
 
+def warehouse_removed_rows(spark: SparkSession, root: str, place: str | None = None) -> DataFrame:
+    """Build the warehouse and report how many repeated rows went from users, songs and artists."""
+    from tunelake.plans import warehouse
+
+    run = _warehouse(spark, "warehouse", place).build(_events(spark, root), _catalog(spark, root))
+    return warehouse.removal_rows(spark, run)
+
+
 def staging_load_guard(spark: SparkSession, root: str) -> DataFrame:
     """Two builds in a row on the same input: staging is loaded once, analytics reset and refilled."""
     from tunelake.plans import warehouse
-    from tunelake.session import scratch_dir
 
     events, catalog = _events(spark, root), _catalog(spark, root)
-    location = scratch_dir(spark, "warehouse-guard")
-    wh = warehouse.Warehouse(spark, _database_name("guard", location), location)
+    wh = _warehouse(spark, "guard", None)
     runs = [wh.build(events, catalog), wh.build(events, catalog)]
     return warehouse.run_report(spark, runs)
 
 
-def warehouse_step_runtimes(spark: SparkSession, root: str) -> DataFrame:
-    """One warehouse build, timed per step; the append-only run log read back."""
-    from tunelake.plans import warehouse
-    from tunelake.session import scratch_dir
-
-    events, catalog = _events(spark, root), _catalog(spark, root)
-    location = scratch_dir(spark, "warehouse-runtimes")
-    wh = warehouse.Warehouse(spark, _database_name("runlog", location), location)
-    wh.build(events, catalog)
+def warehouse_step_runtimes(spark: SparkSession, root: str, place: str | None = None) -> DataFrame:
+    """One more warehouse build, timed per step; the run log of all builds at that place."""
+    wh = _warehouse(spark, "warehouse", place)
+    wh.build(_events(spark, root), _catalog(spark, root))
     return wh.run_log()
 
 
 def _database_name(prefix: str, location: str) -> str:
-    return f"tunelake_{prefix}_{location.rstrip('/').rsplit('-', 1)[-1]}"
+    """The same place always has the same database."""
+    return f"tunelake_{prefix.replace('-', '_')}_{hashlib.md5(location.rstrip('/').encode()).hexdigest()[:12]}"
 
 
-def bike_trip_summary(spark: SparkSession, root: str) -> DataFrame:
+def bike_trip_summary(spark: SparkSession, root: str, place: str | None = None) -> DataFrame:
     """Load trips, stop if there are none, and store max, min and mean duration per bike.
 
     The summary table is replaced on every run; the stored table is returned.
     """
-    from tunelake.session import scratch_dir
     from tunelake.sinks import write_parquet
 
     trips = _t(spark, root, "bike_trips")
     quality.require_rows(quality.has_rows({"bike_trips": trips}))
     summary = group_facts(trips, "bikeid", "tripduration")
-    path = scratch_dir(spark, "bike-summary")
+    path = place or scratch_dir(spark, "bike-summary")
     write_parquet(summary, path)
     return spark.read.parquet(path)
 
@@ -557,12 +572,11 @@ def landing_file_manifest(
     storage_root: str = "s3://landing-bucket",
 ) -> DataFrame:
     """The JSON files under a prefix as a manifest, written as JSON and read back."""
-    from tunelake.session import scratch_dir
     from tunelake.sources import file_manifest
 
     manifest = file_manifest(_landing(spark, root), prefix, storage_root, n)
     path = scratch_dir(spark, "manifest")
-    manifest.coalesce(1).write.mode("overwrite").json(path)
+    manifest.repartition(1).write.mode("overwrite").json(path)
     return spark.read.schema(manifest.schema).json(path)
 
 
@@ -595,7 +609,6 @@ def log_day_backfill(spark: SparkSession, root: str, run_dates: list[str] | None
     table is returned.
     """
     from tunelake.plans.backfill import load_log_day
-    from tunelake.session import scratch_dir
 
     lines = _landing(spark, root)
     target = scratch_dir(spark, "log-backfill")
@@ -613,24 +626,51 @@ def log_day_backfill(spark: SparkSession, root: str, run_dates: list[str] | None
 # ---------------------------------------------------------------- stored star schema
 
 
-def _store(spark: SparkSession, prefix: str):
+def _store(spark: SparkSession, prefix: str, place: str | None = None):
     from tunelake.plans.store import TableStore
-    from tunelake.session import scratch_dir
 
-    location = scratch_dir(spark, prefix)
-    return TableStore(spark, _database_name(prefix.replace("-", "_"), location), location)
+    location = place or scratch_dir(spark, prefix)
+    return TableStore(spark, _database_name(prefix, location), location)
 
 
-def lake_star_build(spark: SparkSession, root: str) -> DataFrame:
+def lake_star_build(spark: SparkSession, root: str, place: str | None = None) -> DataFrame:
     """Rebuild the star schema as partitioned Parquet folders and return the stored songplays."""
     from tunelake.plans.loads import read_lake_table, write_lake
-    from tunelake.session import scratch_dir
 
-    out = scratch_dir(spark, "lake")
+    out = place or scratch_dir(spark, "lake")
     write_lake(_events(spark, root), _catalog(spark, root), out)
     return read_lake_table(spark, out, "songplays")
 
 
+def lake_user_erasure(spark: SparkSession, root: str, place: str | None = None, user_ids: list[int] | None = None) -> DataFrame:
+    """Build the lake, erase users from it and report per table what went.
+
+    By default those go who confirmed their cancellation.
+    """
+    from tunelake.plans.erasure import erase_users
+    from tunelake.plans.loads import write_lake
+
+    events, out = _events(spark, root), place or scratch_dir(spark, "lake")
+    write_lake(events, _catalog(spark, root), out)
+    if user_ids is None:
+        users = star.with_user_id(events.where(F.col("page") == "Cancellation Confirmation")).select("user_id")
+    else:
+        users = spark.createDataFrame([(u,) for u in user_ids], "user_id bigint")
+    return erase_users(events, out, users)
+
+
+def landing_star_load(spark: SparkSession, root: str, place: str | None = None) -> DataFrame:
+    """Load the landing folder as a delivery into the star of catalogue and log; return the plays it adds."""
+    from tunelake.plans.deliveries import load_delivery
+    from tunelake.plans.loads import merge_batch, reset_star_tables
+
+    store, catalog = _store(spark, "star", place), _catalog(spark, root)
+    if store.is_empty("songplays"):
+        reset_star_tables(store)
+        merge_batch(store, _events(spark, root), catalog)
+    return load_delivery(store, "landing", _landing(spark, root), catalog)
+
+
 def dimension_load(spark: SparkSession, root: str, mode: str = "replace") -> DataFrame:
     """Load each built dimension into a fresh catalog database and report the row counts."""
     from tunelake.plans.loads import load_report, load_table
@@ -717,7 +757,6 @@ def songplays_relational_load(spark: SparkSession, root: str, url: str | None =
 def event_extract_csv(spark: SparkSession, root: str) -> DataFrame:
     """Write the flat event extract as one quoted CSV and return it read back."""
     from tunelake.plans.loads import write_event_extract
-    from tunelake.session import scratch_dir
 
     return write_event_extract(_events(spark, root), scratch_dir(spark, "extract"))
 
@@ -739,7 +778,6 @@ def songplays_month_rebuild(spark: SparkSession, root: str, year: int = 2018, mo
     """Build the month-partitioned fact, rebuild one month in place and return that month."""
     from tunelake.plans.loads import rebuild_months
     from tunelake.schemas import FACT_COLUMNS
-    from tunelake.session import scratch_dir
 
     events, catalog = _events(spark, root), _catalog(spark, root)
     target = scratch_dir(spark, "fact-months")

@@ -12,7 +12,11 @@ from tunelake.schemas import REQUIRED
 
 
 class QualityCheckFailed(RuntimeError):
-    """Raised by a gate after its report has been computed."""
+    """Raised by a gate; ``report`` holds the rows that it was judged by."""
+
+    def __init__(self, message: str, report: list):
+        super().__init__(message)
+        self.report = report
 
 
 def table_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
@@ -40,10 +44,11 @@ def has_rows(tables: Mapping[str, DataFrame]) -> DataFrame:
 
 def require_rows(report: DataFrame) -> DataFrame:
     """Raise when any table of a ``has_rows`` report is empty; otherwise return the report."""
-    empty = [r["table_name"] for r in report.where(~F.col("has_rows")).select("table_name").collect()]
+    rows = report.collect()
+    empty = sorted(r["table_name"] for r in rows if not r["has_rows"])
     if empty:
-        raise QualityCheckFailed(f"tables without rows: {', '.join(sorted(empty))}")
-    return report
+        raise QualityCheckFailed(f"tables without rows: {', '.join(empty)}", rows)
+    return report.sparkSession.createDataFrame(rows, report.schema)
 
 
 def null_audit(tables: Mapping[str, DataFrame], required: Mapping[str, list[str]] = REQUIRED) -> DataFrame:
@@ -75,18 +80,17 @@ def null_audit(tables: Mapping[str, DataFrame], required: Mapping[str, list[str]
 def quality_gate(report: DataFrame, fail_on_null: bool = False) -> DataFrame:
     """Fail when a table is empty or, with ``fail_on_null``, a required column holds nulls.
 
-    The report is computed once and kept on the driver as a handful of rows, so it can be
-    shown before failing.
+    The report is computed once, as a handful of rows, and returned or handed on with the error.
     """
     rows = report.collect()
     empty = sorted({r["table_name"] for r in rows if r["entries"] == 0})
     if empty:
-        raise QualityCheckFailed(f"empty tables: {', '.join(empty)}")
+        raise QualityCheckFailed(f"empty tables: {', '.join(empty)}", rows)
     if fail_on_null:
         bad = [f"{r['table_name']}.{r['column_name']}" for r in rows if r["null_count"] > 0]
         if bad:
-            raise QualityCheckFailed(f"nulls in required columns: {', '.join(bad)}")
-    return report
+            raise QualityCheckFailed(f"nulls in required columns: {', '.join(bad)}", rows)
+    return report.sparkSession.createDataFrame(rows, report.schema)
 
 
 def duplicate_artist_titles(catalog: DataFrame) -> DataFrame:

@@ -2,16 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tunelake.functions import epoch_ms_to_timestamp, to_int, weekday_number
 from tunelake.operators import anti_join, keep_greatest, semi_join, top_k
 from tunelake.plans.star import plays, with_user_id
 
-# Relative standard deviation of the listener estimate; 1.23% selects 2^13 registers,
-# which keeps 5% error beyond four standard deviations.
-LISTENER_RSD = 0.0123
+# Relative standard deviation of the listener estimate; 0.8% selects 2^14 registers,
+# which keeps 5% error beyond six standard deviations: about one title in a billion.
+LISTENER_RSD = 0.0082
 
 
 # ---------------------------------------------------------------- key-addressed session tables
@@ -249,3 +249,25 @@ def event_log_dedupe(events: DataFrame) -> DataFrame:
     """Rows equal in every column but src_file collapse to one, carrying the smallest src_file."""
     cols = [c for c in events.columns if c != "src_file"]
     return events.groupBy(*cols).agg(F.min("src_file").alias("src_file")).select(*events.columns)
+
+
+def songs_played_together(fact: DataFrame, companions: int = 10, part: int = 200) -> DataFrame:
+    """For each song the songs that share most sessions with it, with both counts.
+
+    A session's distinct songs are cut into parts of about ``part`` by hash, and parts meet parts, so
+    a long session is counted by many tasks.  Pairs are counted before they leave the task.
+    """
+    heard = fact.select("session_id", "user_id", "song_id").distinct()
+    sizes = heard.groupBy("session_id", "user_id").agg(F.ceil(F.count(F.lit(1)) / part).cast("int").alias("parts"))
+    sizes = sizes.withColumnsRenamed({"session_id": "session", "user_id": "listener"})
+    dealt = heard.join(sizes, F.col("session_id").eqNullSafe(F.col("session")) & (F.col("user_id") == F.col("listener")))
+    key = F.struct("session_id", "user_id").alias("heard_in")
+    mine, every = F.pmod(F.xxhash64("song_id"), F.col("parts")).cast("int"), F.explode(F.sequence(F.lit(0), F.col("parts") - 1))
+    left = dealt.select(key, "song_id", mine.alias("left_part"), every.alias("right_part"))
+    right = dealt.select(key, F.col("song_id").alias("other_song_id"), every.alias("left_part"), mine.alias("right_part"))
+    pairs = left.join(right, ["heard_in", "left_part", "right_part"]).where("song_id <> other_song_id")
+    shared = pairs.groupBy("song_id", "other_song_id").agg(F.count(F.lit(1)).alias("shared_sessions"))
+    rank = F.row_number().over(Window.partitionBy("song_id").orderBy(F.desc("shared_sessions"), "other_song_id"))
+    best = shared.withColumn("position", rank).where(F.col("position") <= companions)
+    totals = heard.groupBy("song_id").agg(F.count(F.lit(1)).alias("song_sessions"))
+    return best.join(totals, "song_id").select("song_id", "position", "other_song_id", "shared_sessions", "song_sessions")

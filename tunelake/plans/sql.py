@@ -657,6 +657,63 @@ daily AS (SELECT station_id, day, CAST(sum(gone) AS BIGINT) AS departures, CAST(
 SELECT *, CAST(sum(arrivals - departures) OVER (PARTITION BY station_id ORDER BY day) AS BIGINT) AS balance FROM daily"""
 
 
+def _one_song(name: str, songs: str) -> str:
+    """One song per title, artist and duration: the smallest id, then its smallest artist."""
+    return f"""{name} AS (SELECT title, artist_name, duration, song_id, min(artist_id) AS artist_id FROM {songs} WHERE song_id IS NOT NULL
+  GROUP BY title, artist_name, duration, song_id QUALIFY row_number() OVER (PARTITION BY title, artist_name, duration ORDER BY song_id) = 1)"""
+
+
+# The plays that the landing folder adds to the star of catalogue and log, without their ids.
+_DELIVERED_PLAYS = f"""WITH log_objects AS MATERIALIZED (SELECT * FROM ({_LOG_FILES}) WHERE {_OBJECT}),
+log AS MATERIALIZED (SELECT {_STAGE_AUTO_COLS}, path, line_no FROM log_objects),
+delivered AS MATERIALIZED ({SONG_JSON_STAGE_AUTO}),
+known AS (SELECT title, artist_name, duration, song_id, artist_id FROM song_catalog
+  UNION ALL SELECT title, artist_name, duration, song_id, artist_id FROM delivered),
+{_one_song('one', 'known')}, {_one_song('one_stored', 'song_catalog')},
+stored AS (SELECT epoch_ms(ts) AS start_time, sessionId AS session_id, {_UID} AS user_id, song_id, artist_id
+  FROM listen_events JOIN one_stored ON song = title AND artist = artist_name AND length = duration
+  WHERE page = 'NextSong' AND ts IS NOT NULL AND {_UID} IS NOT NULL),
+added AS (SELECT epoch_ms(ts) AS start_time, user_id, level, song_id, artist_id, session_id, location, user_agent, path, line_no
+  FROM log JOIN one ON song = title AND artist = artist_name AND length = duration
+  WHERE page = 'NextSong' AND ts IS NOT NULL AND user_id IS NOT NULL)
+SELECT a.* EXCLUDE (path, line_no) FROM added a WHERE NOT EXISTS (SELECT 1 FROM stored s WHERE s.start_time = a.start_time
+  AND s.session_id IS NOT DISTINCT FROM a.session_id AND s.user_id = a.user_id AND s.song_id = a.song_id AND s.artist_id IS NOT DISTINCT FROM a.artist_id)
+QUALIFY row_number() OVER (PARTITION BY start_time, session_id, user_id, song_id, artist_id ORDER BY path, line_no) = 1"""
+
+WAREHOUSE_REMOVED_ROWS = f"""WITH {_STAGED_SONGS},
+u AS (SELECT user_id, firstName, lastName, gender, level FROM staged_events
+  WHERE page = 'NextSong' AND firstName IS NOT NULL AND lastName IS NOT NULL),
+so AS (SELECT song_id, title, artist_id, year, duration FROM staged_songs WHERE song_id IS NOT NULL AND title IS NOT NULL),
+ar AS (SELECT artist_id, artist_name, artist_location, artist_latitude, artist_longitude
+  FROM staged_songs JOIN staged_events ON title = song WHERE page = 'NextSong' AND artist_id IS NOT NULL AND artist_name IS NOT NULL),
+counts AS (
+  SELECT 'users' AS table_name, (SELECT count(*) FROM u) AS rows_before,
+    (SELECT count(*) FROM (SELECT DISTINCT * FROM u WHERE user_id IS NOT NULL)) + (SELECT count(*) FROM u WHERE user_id IS NULL) AS rows_after
+  UNION ALL SELECT 'songs', (SELECT count(*) FROM so), (SELECT count(*) FROM (SELECT DISTINCT * FROM so))
+  UNION ALL SELECT 'artists', (SELECT count(*) FROM ar), (SELECT count(*) FROM (SELECT DISTINCT * FROM ar)))
+SELECT table_name, rows_before, rows_before - rows_after AS rows_removed, rows_after FROM counts"""
+
+LAKE_USER_ERASURE = f"""WITH {FACT_ROWS_CTE}, {USERS_CTE}, {SONGS_CTE}, {ARTISTS_CTE},
+gone AS (SELECT DISTINCT {_UID} AS uid FROM listen_events WHERE page = 'Cancellation Confirmation' AND {_UID} IS NOT NULL),
+times AS (SELECT ts, bool_and(uid IS NOT NULL AND uid IN (SELECT uid FROM gone)) AS erased
+  FROM (SELECT ts, {_UID} AS uid FROM listen_events WHERE page = 'NextSong' AND ts IS NOT NULL) GROUP BY ts),
+counts AS (
+  SELECT 'songs' AS table_name, count(*) AS rows_before, 0 AS rows_erased FROM songs_dim
+  UNION ALL SELECT 'artists', count(*), 0 FROM artists_dim
+  UNION ALL SELECT 'users', count(*), count(*) FILTER (user_id IN (SELECT uid FROM gone)) FROM users_dim
+  UNION ALL SELECT 'time', count(*), count(*) FILTER (erased) FROM times
+  UNION ALL SELECT 'songplays', count(*), count(*) FILTER (user_id IN (SELECT uid FROM gone)) FROM fact_rows)
+SELECT table_name, rows_before, CAST(rows_erased AS BIGINT) AS rows_erased, CAST(rows_before - rows_erased AS BIGINT) AS rows_after FROM counts"""
+
+SONGS_PLAYED_TOGETHER = f"""WITH {FACT_ROWS_CTE},
+heard AS (SELECT DISTINCT coalesce(session_id, -1) AS session_id, user_id, song_id FROM fact_rows),
+shared AS (SELECT a.song_id, b.song_id AS other_song_id, count(*) AS shared_sessions
+  FROM heard a JOIN heard b ON a.session_id = b.session_id AND a.user_id = b.user_id AND a.song_id <> b.song_id GROUP BY ALL),
+ranked AS (SELECT *, CAST(row_number() OVER (PARTITION BY song_id ORDER BY shared_sessions DESC, other_song_id) AS INTEGER) AS position FROM shared)
+SELECT song_id, position, other_song_id, shared_sessions, song_sessions
+FROM ranked JOIN (SELECT song_id, count(*) AS song_sessions FROM heard GROUP BY song_id) USING (song_id) WHERE position <= 10"""
+
+
 def reference_sql() -> dict[str, str]:
     """Every job that has reference SQL, by job name."""
     return {name.lower(): value for name, value in globals().items()

@@ -220,12 +220,15 @@ def build_songplays(events: DataFrame, catalog: DataFrame, match: str = "title_a
     return number_songplays(songplay_rows(events, catalog, match))
 
 
-def fact_rejects(events: DataFrame, catalog: DataFrame, match: str = "title_artist") -> DataFrame:
-    """Candidates that break a required-column rule, with the null columns listed in order."""
-    cand = fact_candidates(events, catalog, match)
-    checks = [("start_time", "start_time"), ("user_id", "user_id"), ("song_id", "song_id"), ("artist_id", "artist_id")]
-    reason = F.concat_ws(",", *[F.when(F.col(c).isNull(), F.lit(name)) for c, name in checks])
-    return cand.where(~required_fact_filter()).select(
-        "ts", "userId", F.col("session_id").alias("sessionId"), "itemInSession", "song_id", "artist_id",
-        reason.alias("reason"),
-    )
+def conform_fact(events: DataFrame, catalog: DataFrame, place: str, match: str = "title_artist") -> tuple[DataFrame, DataFrame]:
+    """Store the fact's candidates below ``place``, accepted rows beside rejected ones, and return both.
+
+    One join and one pass write the two.  ``reason`` lists a rejected row's missing required columns.
+    """
+    reason = F.concat_ws(",", *[F.when(F.col(c).isNull(), F.lit(c)) for c in ("start_time", "user_id", "song_id", "artist_id")])
+    cand = fact_candidates(events, catalog, match).withColumn("reason", reason)
+    cand.withColumn("rejected", ~required_fact_filter(match)).write.mode("overwrite").partitionBy("rejected").parquet(place)
+    stored = events.sparkSession.read.schema(cand.schema.add("rejected", "boolean")).parquet(place)
+    rejects = stored.where("rejected").select(
+        "ts", "userId", F.col("session_id").alias("sessionId"), "itemInSession", "song_id", "artist_id", "reason")
+    return stored.where("not rejected").select(*[c for c in FACT_COLUMNS if c != "songplay_id"]), rejects

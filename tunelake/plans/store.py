@@ -9,8 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from tunelake.session import path_exists, remove_folder, subfolders
 
@@ -57,15 +56,15 @@ class TableStore:
 
         ``df`` may read the table itself.
         """
-        obs = Observation(f"rows_{table}")
-        counted = df.observe(obs, F.count(F.lit(1)).alias("n"))
+        before = 0
         if mode == "append" and self.exists(table):
-            counted.write.mode("append").format("parquet").saveAsTable(self.name(table))
+            before = self.count(table)
+            df.write.mode("append").format("parquet").saveAsTable(self.name(table))
         else:
             folder = f"{self.location}/{table}/{int(max(self._contents(table), default='0')) + 1:08d}"
-            counted.write.parquet(folder)
+            df.write.parquet(folder)
             self._point(table, folder, df)
-        return int(obs.get["n"])
+        return self.count(table) - before
 
     def _point(self, table: str, folder: str, df: DataFrame) -> None:
         """Make ``folder`` the table's content.  Only a change of columns needs the table declared anew."""
@@ -90,4 +89,5 @@ class TableStore:
         self.spark.sql(f"ANALYZE TABLE {self.name(table)} COMPUTE STATISTICS FOR ALL COLUMNS")
 
     def count(self, table: str) -> int:
+        """The table's rows, which Parquet notes in each file."""
         return self.read(table).count()

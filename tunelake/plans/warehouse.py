@@ -16,8 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tunelake.functions import blank_to_null, to_int
-from tunelake.operators import remove_duplicates
+from tunelake.functions import blank_to_null, calendar_parts, to_int
+from tunelake.operators import remove_duplicates, surrogate_id
 from tunelake.plans.star import PLAY_PAGE
 from tunelake.plans.store import TableStore
 
@@ -77,7 +77,18 @@ def fill_tables(staged_events: DataFrame, staged_songs: DataFrame) -> dict[str,
         F.col("artist_latitude").alias("latitude"), F.col("artist_longitude").alias("longitude"),
     )
     time_ = plays.where(F.col("ts").isNotNull()).select(F.timestamp_millis("ts").alias("start_time")).distinct()
-    return {"songplays": songplays, "users": users, "songs": songs, "artists": artists, "time": time_}
+    time_ = time_.select("start_time", *calendar_parts("start_time", "sun0"))
+    return {"songplays": surrogate_id(songplays), "users": users, "songs": songs, "artists": artists, "time": time_}
+
+
+def artist_pairs(staged_events: DataFrame, staged_songs: DataFrame) -> int:
+    """Pairs of a named artist's song row and a play of its title: the artists fill before copies go.
+
+    Each title's plays are counted first, so no pair is formed.
+    """
+    plays = staged_events.where(F.col("page") == PLAY_PAGE).groupBy(F.col("song").alias("title")).agg(F.count(F.lit(1)).alias("plays"))
+    songs = staged_songs.where("artist_id is not null and artist_name is not null").groupBy("title").agg(F.count(F.lit(1)).alias("songs"))
+    return songs.join(plays, "title").agg(F.sum(F.col("songs") * F.col("plays"))).first()[0] or 0
 
 
 def warehouse_tables(events: DataFrame, catalog: DataFrame) -> dict[str, DataFrame]:
@@ -115,9 +126,7 @@ class Warehouse(TableStore):
 
     def append_run_log(self, run: WarehouseRun) -> None:
         rows = [(run.run_no, no, step, float(secs)) for no, step, secs in run.steps]
-        self.spark.createDataFrame(rows, RUN_LOG_SCHEMA).write.mode("append").format("parquet").saveAsTable(
-            self.name("run_log")
-        )
+        self.write(self.spark.createDataFrame(rows, RUN_LOG_SCHEMA), "run_log", "append")
 
     def build(self, events: DataFrame, catalog: DataFrame) -> WarehouseRun:
         """Run the six steps; stage only into empty staging, reset analytics that hold rows."""
@@ -150,7 +159,7 @@ class Warehouse(TableStore):
 
         def dedupe() -> None:
             for table, keys in DEDUPED.items():
-                before = self.count(table)
+                before = self.count(table) if table != "artists" else artist_pairs(self.read("staging_events"), self.read("staging_songs"))
                 self.replace_from_self(table, lambda df, k=keys: remove_duplicates(df, k))
                 run.removed[table] = (before, self.count(table))
 
@@ -173,5 +182,5 @@ def run_report(spark: SparkSession, runs: list[WarehouseRun]) -> DataFrame:
 
 def removal_rows(spark: SparkSession, run: WarehouseRun) -> DataFrame:
     """Rows before, after and removed for each de-duplicated table."""
-    rows = [(t, b, a, b - a) for t, (b, a) in run.removed.items()]
-    return spark.createDataFrame(rows, "table_name string, rows_before bigint, rows_after bigint, rows_removed bigint")
+    rows = [(t, b, b - a, a) for t, (b, a) in run.removed.items()]
+    return spark.createDataFrame(rows, "table_name string, rows_before bigint, rows_removed bigint, rows_after bigint")

@@ -3,8 +3,8 @@
 from tunelake.sources.csv_events import parse_event_csv_lines, read_event_csv
 from tunelake.sources.json_records import (
     infer_log_schema,
+    load_log_files,
     log_load_errors,
-    read_log_json,
     read_song_json,
     read_song_files,
     read_song_lines,
@@ -17,7 +17,7 @@ from tunelake.sources.lines import input_files, not_hidden, read_lines
 from tunelake.sources.manifest import file_manifest
 
 __all__ = [
-    "file_manifest", "infer_log_schema", "input_files", "log_load_errors", "not_hidden",
-    "parse_event_csv_lines", "read_event_csv", "read_lines", "read_log_json", "read_song_json", "read_song_files", "read_song_lines",
+    "file_manifest", "infer_log_schema", "input_files", "load_log_files", "log_load_errors", "not_hidden",
+    "parse_event_csv_lines", "read_event_csv", "read_lines", "read_song_json", "read_song_files", "read_song_lines",
     "stage_log_lines", "stage_log_paths", "stage_log_table", "stage_song_lines",
 ]
