@@ -1,5 +1,6 @@
 """Decontamination, licence notices, the quality model and tokens, against what the texts are known to hold."""
 
+import hashlib
 import random
 
 import tiktoken
@@ -82,8 +83,13 @@ def test_tokens_equal_the_reference_encoding(spark, documents, odd_docs, no_docs
         tokens = b"".join(draw.choice(list(machine.ranks)[:9000]) for _ in range(draw.randint(0, 6))).decode("utf-8", "replace")
         assert machine.encode(letters) == known.encode_ordinary(letters)
         assert machine.encode(tokens) == known.encode_ordinary(tokens)
+    for long in ("x" * 20_000, "".join(draw.choice("abeinrst") for _ in range(30_000)), " " * 9000 + "a  b\n  c " + "\n" * 5000):
+        assert machine.encode(long) == known.encode_ordinary(long)
     texts = {r.doc_id: r.text for r in documents.limit(200).collect()}
     tokens = tokenize(documents.where(F.col("doc_id").isin(*texts)), vocabulary())
     assert {r._id: r.ids for r in tokens.collect()} == {i: known.encode_ordinary(t) for i, t in texts.items()}
     assert {r._id: r.text for r in detokenize(tokens, vocabulary()).collect()} == texts
-    assert round_trips(odd_docs, vocabulary()).count() == odd_docs.count() and round_trips(no_docs, vocabulary()).count() == 0
+    sha = lambda text: hashlib.sha256(text.encode()).hexdigest()
+    wanted = [(len(ids), sha(",".join(map(str, ids))), sha(text)) for text in (r.text or "" for r in odd_docs.collect()) for ids in [known.encode_ordinary(text)]]
+    found = round_trips(odd_docs, vocabulary()).select("n_tokens", "ids_sha256", "decoded_sha256").collect()
+    assert sorted(map(tuple, found)) == sorted(wanted) and round_trips(no_docs, vocabulary()).count() == 0

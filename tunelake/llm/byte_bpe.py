@@ -2,12 +2,12 @@
 
 Byte-pair merging gives a piece of text the one token sequence in which every two neighbours
 fit: merging their joined bytes would not cross the border between them.  That makes encoding
-a left-to-right machine.  Its state holds the tokens that may still grow, each with the tokens
-pending before it; a byte extends them, exactly one of those completed fits its predecessor,
-and tokens that all alternatives share are emitted.  The longest vocabulary entry bounds how
-long a token can stay open.  A predecessor is forgotten as soon as no continuation can clash
-with it, so many histories share a state.  States are built when first reached and kept, and
-common text runs through a table.
+a left-to-right machine.  Its state holds the tokens that may still grow; a byte extends them,
+and exactly one of those completed fits its predecessor: the token that ends here, should the text
+end here.  Tokens that lie behind every open one are settled and emitted.  The longest vocabulary
+entry bounds how long a token can stay open.  A predecessor is forgotten as soon as no continuation
+can clash with it, so many histories share a state.  States are built when first reached and kept,
+and common text runs through a table.
 """
 
 from __future__ import annotations
@@ -17,6 +17,7 @@ import codecs
 import hashlib
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import islice
 from pathlib import Path
 
 import pyarrow as pa
@@ -29,9 +30,12 @@ from tunelake.llm.rows import DOCUMENT, id_column, raw_texts, slices
 
 #: How text is cut into the pieces that are merged separately.
 SPLIT = regex.compile(r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
+WORD_START, WIDE_SPACE = regex.compile(r" (?=\S)"), regex.compile(r" (?:\s|$)")
 NEVER = 1 << 60
+#: Bytes of a piece after which settled tokens are emitted.
+STRETCH = 4096
 #: Transitions and pieces remembered at once; beyond it the machine starts afresh.
-KEPT_TRANSITIONS, KEPT_PIECES = 400_000, 250_000
+KEPT_TRANSITIONS, KEPT_PIECES = 400_000, 400_000
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -40,18 +44,18 @@ def read_ranks(path: str) -> dict[bytes, int]:
 
 
 class State(dict):
-    """Maps a byte to the tokens emitted and the next state, worked out when first asked for.
+    """Maps a byte to the token that ends with it and the next state, worked out when first asked for.
 
-    ``alive`` has the open tokens, oldest first: bytes so far, tokens pending before them, and
-    the token they must fit, if that is still open.  ``pending`` is what remains if text ends here.
+    ``alive`` has the open tokens, oldest first: bytes so far, and the token they must fit, if that
+    is still open.
     """
 
-    __slots__ = ("machine", "alive", "pending")
+    __slots__ = ("machine", "alive")
 
     def __init__(self, machine: Transducer, alive: tuple):
-        self.machine, self.alive, self.pending = machine, alive, alive[-1][1]
+        self.machine, self.alive = machine, alive
 
-    def __missing__(self, byte: int) -> tuple[tuple[int, ...], State]:
+    def __missing__(self, byte: int) -> tuple[int, State]:
         self[byte] = result = self.machine.advance(self.alive, byte)
         return result
 
@@ -78,13 +82,15 @@ class Transducer:
                     parts[part] = max(ends, parts.get(part, 0))
         self.pieces: dict[str, list[int]] = {}
         self.words: dict[str, list[int]] = {}
+        self.lengths = {rank: len(token) for rank, token in self.tokens.items()}
         self.decimal = {rank: str(rank) for rank in self.tokens}
         self._restart()
 
     def _restart(self) -> None:
         self.states: dict[tuple, State] = {}
+        self.clashes: dict[tuple[int, bytes], bool] = {}
         self.transitions = 0
-        self.start = self._state(((b"", (), None),))
+        self.start = self._state(((b"", None),))
 
     def _spine(self, token: bytes) -> bool:
         """Merge one token from its bytes; note its outer parts and when each is merged away.
@@ -142,69 +148,94 @@ class Transducer:
             state = self.states[alive] = State(self, alive)
         return state
 
-    def advance(self, alive: tuple, byte: int) -> tuple[tuple[int, ...], State]:
-        """Tokens emitted and next state when ``byte`` comes while the tokens ``alive`` are open."""
+    def advance(self, alive: tuple, byte: int) -> tuple[int, State]:
+        """The token that ends with ``byte`` and the next state, while the tokens ``alive`` are open."""
         step, grown, complete = bytes((byte,)), [], None
-        for piece, pending, before in alive:
+        for piece, before in alive:
             piece += step
             if complete is None:
                 token = self.usable.get(piece)
                 if token is not None and (before is None or self._fits(before, token)):
-                    complete = (*pending, token)
+                    complete = token
             if piece in self.prefixes:
-                grown.append((piece, pending, before if before is not None and self._may_clash(before, piece) else None))
-        grown.append((b"", complete, complete[-1]))
-        oldest, shared = grown[0][1], 0
-        while shared < len(oldest) and all(len(g[1]) > shared and g[1][shared] == oldest[shared] for g in grown):
-            shared += 1
-        if shared:
-            grown = [(piece, pending[shared:], before) for piece, pending, before in grown]
+                if before is not None:
+                    clash = self.clashes.get((before, piece))
+                    if clash is None:
+                        clash = self.clashes[before, piece] = self._may_clash(before, piece)
+                    before = before if clash else None
+                grown.append((piece, before))
         self.transitions += 1
-        return complete[:shared], self._state(tuple(grown))
+        return complete, self._state((*grown, (b"", complete)))
+
+    def _settled(self, ends: list[int], state: State) -> int:
+        """The last border that lies behind every open token."""
+        behind = []
+        for piece, _ in state.alive:
+            borders, at = set(), len(ends) - len(piece)
+            while at > 0:
+                borders.add(at)
+                at -= self.lengths[ends[at - 1]]
+            behind.append(borders)
+        return max(set.intersection(*behind), default=0)
 
     def encode_piece(self, piece: bytes) -> list[int]:
         """Token ids of one piece; a piece that is itself in the vocabulary is one token."""
         whole = self.ranks.get(piece)
         if whole is not None:
             return [whole]
-        state, out = self.start, []
-        for byte in piece:
-            emitted, state = state[byte]
-            if emitted:
-                out += emitted
-        out += state.pending
+        state, out, ends, lengths = self.start, [], [], self.lengths
+        for start in range(0, len(piece), STRETCH):
+            for byte in piece[start : start + STRETCH]:
+                token, state = state[byte]
+                ends.append(token)
+            settled = self._settled(ends, state) if start + STRETCH < len(piece) else len(ends)
+            found, at = [], settled
+            while at > 0:
+                token = ends[at - 1]
+                found.append(token)
+                at -= lengths[token]
+            found.reverse()
+            out += found
+            ends = ends[settled:]
         return out
 
-    def _encode_pieces(self, text: str) -> list[int]:
+    def _encode_pieces(self, pieces: list[str]) -> list[int]:
         out: list[int] = []
-        for piece in SPLIT.findall(text):
+        for piece in pieces:
             ids = self.pieces.get(piece)
             if ids is None:
                 ids = self.pieces[piece] = self.encode_piece(piece.encode())
             out += ids
         return out
 
+    def _encode_word(self, word: str) -> list[int]:
+        """Token ids of a space and what follows it; words are remembered without their punctuation too."""
+        if word.isalpha():
+            ids = self.encode_piece(b" " + word.encode())
+        else:
+            first, *rest = SPLIT.findall(" " + word)
+            if rest and first[1:].isalpha():
+                ids = (self.words.get(first[1:]) or self._encode_word(first[1:])) + self._encode_pieces(rest)
+            else:
+                ids = self._encode_pieces([first, *rest])
+        if len(word) < 40:
+            self.words[word] = ids
+        return ids
+
     def encode(self, text: str) -> list[int]:
         """Token ids of a text, cut into pieces first.
 
-        A space before anything but white space starts a piece, so the words between spaces are
-        looked up whole; a text with white space after a space takes the plain way.
+        A space before anything but white space starts a piece, so what stands between such spaces is
+        looked up whole.
         """
         if self.transitions > KEPT_TRANSITIONS:
             self._restart()
-        if len(self.pieces) + len(self.words) > KEPT_PIECES:
-            self.pieces, self.words = {}, {}
-        first, *rest = text.split(" ")
-        out, known = self._encode_pieces(first), self.words
+        if len(self.pieces) + len(self.words) > KEPT_PIECES:  # the older half goes
+            self.pieces, self.words = ({k: kept[k] for k in islice(kept, len(kept) // 2, None)} for kept in (self.pieces, self.words))
+        first, *rest = WORD_START.split(text) if WIDE_SPACE.search(text) else text.split(" ")
+        out, known = self._encode_pieces(SPLIT.findall(first)), self.words.get
         for word in rest:
-            ids = known.get(word)
-            if ids is None:
-                if not word or word[0].isspace():
-                    return self._encode_pieces(text)
-                ids = self._encode_pieces(" " + word)
-                if len(word) < 40:
-                    known[word] = ids
-            out += ids
+            out += known(word) or self._encode_word(word)
         return out
 
     def decode(self, ids: list[int], chunk: int = 4096) -> Iterator[str]:
