@@ -1,6 +1,7 @@
 """Run one job from the command line: ``python -m tunelake <job> <tables_dir> [--output PATH]``.
 
-Without ``--output`` the first rows are shown; with it the result is written as Parquet.
+Without ``--output`` the first rows are shown, in the order of ``--order-by``; with it the result is
+written as Parquet.  ``--sql`` asks a further query of the result, a view of that name.
 """
 
 from __future__ import annotations
@@ -10,6 +11,7 @@ import inspect
 
 from pyspark.sql import SparkSession
 
+from tunelake.operators import preview, register_views
 from tunelake.plans import jobs
 
 
@@ -27,9 +29,16 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("tables_dir", help="folder holding the input Parquet tables")
     parser.add_argument("--output", help="write the result as Parquet here instead of showing it")
     parser.add_argument("--rows", type=int, default=20, help="rows to show")
+    parser.add_argument("--order-by", nargs="+", help="columns that order the rows shown")
+    parser.add_argument("--sql", help="a query over the job's result, such as 'SELECT count(*) FROM result'")
     args = parser.parse_args(argv)
     spark = SparkSession.builder.appName(f"tunelake-{args.job}").getOrCreate()
     df = getattr(jobs, args.job)(spark, args.tables_dir)
+    if args.sql:
+        register_views({"result": df})
+        df = spark.sql(args.sql)
+    if args.order_by:
+        df = preview(df, args.order_by, args.rows)
     if args.output:
         df.write.mode("overwrite").parquet(args.output)
     else:

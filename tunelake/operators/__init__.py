@@ -1,10 +1,8 @@
 """Generic DataFrame operators; they take column names as arguments and know no domain."""
 
-from tunelake.operators.aggregates import group_count, group_facts, top_k
+from tunelake.operators.aggregates import group_facts, top_k
 from tunelake.operators.basic import key_lookup, preview, register_views, union_all, union_distinct
 from tunelake.operators.dedupe import (
-    distinct_rows,
-    duplicate_keys,
     keep_greatest,
     keep_least,
     removal_report,
@@ -24,7 +22,7 @@ from tunelake.operators.matching import (
 from tunelake.operators.merge import insert_ignore, upsert_columns, upsert_rows
 
 __all__ = [
-    "anti_join", "distinct_rows", "duplicate_keys", "enrich_left", "group_count", "group_facts",
+    "anti_join", "enrich_left", "group_facts",
     "insert_ignore", "keep_greatest", "keep_least", "match_equal", "match_exact", "match_like",
     "match_title", "match_title_artist", "removal_report", "remove_duplicates", "semi_join",
     "sequential_id", "surrogate_id", "top_k", "upsert_columns", "upsert_rows", "key_lookup", "preview",

@@ -14,11 +14,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def distinct_rows(df: DataFrame) -> DataFrame:
-    """Identical rows collapse to one; nulls compare equal."""
-    return df.distinct()
-
-
 def _pick(df: DataFrame, keys: Sequence[str], order: Sequence[Column | str], greatest: bool) -> DataFrame:
     keys = list(keys)
     order_exprs = [F.col(o) if isinstance(o, str) else o for o in order]
@@ -44,17 +39,6 @@ def keep_least(df: DataFrame, keys: Sequence[str], order: Sequence[Column | str]
     return _pick(df, keys, order, greatest=False)
 
 
-def duplicate_keys(df: DataFrame, keys: Sequence[str], count_name: str = "occurrences") -> DataFrame:
-    """Non-null keys that occur in more than one row, with their row count."""
-    keys = list(keys)
-    return (
-        df.na.drop(subset=keys)
-        .groupBy(*keys)
-        .agg(F.count(F.lit(1)).alias(count_name))
-        .where(F.col(count_name) > 1)
-    )
-
-
 def remove_duplicates(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Rows with a non-null key become their distinct set; rows with a null key stay as they are.
 

@@ -84,12 +84,30 @@ def _grams(value: str, length: int):
     return F.array_distinct(F.transform(starts, lambda i: F.substring(text, i, F.lit(length))))
 
 
+def _match_lengths(pairs: DataFrame, patterns: DataFrame) -> DataFrame:
+    """Pairs for patterns of wildcards alone, which say how long a text is or, with a '%', at least is.
+
+    The few lengths that occur meet the few lengths that patterns ask for; texts and patterns are
+    joined on those.
+    """
+    asked = ["_t_length", "_t_open", "_a_length", "_a_open"]
+    shaped = patterns.withColumns({f"{c}_length": F.length(F.replace(F.col(c), F.lit("%"), F.lit(""))) for c in ("_t", "_a")} | {
+        f"{c}_open": F.contains(F.col(c), F.lit("%")) for c in ("_t", "_a")})
+    sized = pairs.withColumns({"_song": F.length("song"), "_artist": F.length("artist")})
+    exact = F.array(F.struct(F.col("_song").alias("_t_length"), F.lit(False).alias("_t_open")))
+    least = F.transform(F.sequence(F.lit(0), F.col("_song")), lambda n: F.struct(n.alias("_t_length"), F.lit(True).alias("_t_open")))
+    sizes = sized.select("_song", "_artist").distinct().select("_song", "_artist", F.inline(F.concat(exact, least)))
+    fits = sizes.join(shaped.select(*asked).distinct(), asked[:2]).where(
+        (F.col("_artist") == F.col("_a_length")) | (F.col("_a_open") & (F.col("_artist") > F.col("_a_length"))))
+    return sized.join(fits, ["_song", "_artist"]).join(shaped, asked)
+
+
 def _match_double_patterns(plays: DataFrame, patterns: DataFrame) -> DataFrame:
     """Pairs for catalogue rows (``_t``, ``_a``, ..) with wildcards in both title and artist.
 
     Distinct (song, artist) pairs meet a pattern on up to three characters of its longest
-    literal run, wherever they stand, and LIKE then decides.  Only patterns without any literal
-    character, which match by length alone, are compared with every distinct pair.
+    literal run, wherever they stand, and LIKE then decides.  Patterns without any literal character
+    match by length alone.
     """
     runs = F.concat(*[
         F.transform(F.split(c, "[%_]"), lambda run: F.struct(F.length(run).alias("n"), F.lit(c).alias("side"), run.alias("run")))
@@ -104,9 +122,9 @@ def _match_double_patterns(plays: DataFrame, patterns: DataFrame) -> DataFrame:
     ])).alias("g")).select("song", "artist", F.col("g.side").alias("_side"), F.explode("g.grams").alias("_gram"))
     both = F.like("song", like_literal_backslash(F.col("_t"))) & F.like("artist", like_literal_backslash(F.col("_a")))
     found = grams.join(anchored.where("_gram <> ''"), ["_side", "_gram"]).where(both)
-    bare = pairs.join(anchored.where("_gram = ''"), both)
-    matched = found.select(*bare.columns).unionByName(bare).drop("_side", "_gram")
-    return plays.join(matched, ["song", "artist"])
+    bare = _match_lengths(pairs, anchored.where("_gram = ''"))
+    columns = ["song", "artist", *patterns.columns]
+    return plays.join(found.select(*columns).unionByName(bare.select(*columns)), ["song", "artist"])
 
 
 def match_like(plays: DataFrame, catalog: DataFrame, carry: Sequence[str] = ("song_id", "artist_id")) -> DataFrame:

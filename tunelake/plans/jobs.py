@@ -18,6 +18,7 @@ from tunelake.operators import (
     enrich_left,
     group_facts,
     insert_ignore,
+    key_lookup,
     match_exact,
     match_like,
     match_title,
@@ -25,6 +26,7 @@ from tunelake.operators import (
     removal_report,
     remove_duplicates,
     surrogate_id,
+    union_distinct,
     upsert_columns,
 )
 from tunelake.plans import listening, quality, queries, star
@@ -288,9 +290,9 @@ def songs_played_together(spark: SparkSession, root: str) -> DataFrame:
 # ---------------------------------------------------------------- session tables and log clean-up
 
 
-def song_in_session(spark: SparkSession, root: str) -> DataFrame:
-    """Artist, title and length at each session position."""
-    return queries.song_in_session(_events(spark, root))
+def song_in_session(spark: SparkSession, root: str, **position: int) -> DataFrame:
+    """Artist, title and length at each session position, or at a given session_id and item_in_session."""
+    return key_lookup(queries.song_in_session(_events(spark, root)), **position)
 
 
 def session_playlist(spark: SparkSession, root: str) -> DataFrame:
@@ -598,7 +600,7 @@ def log_batches_union(spark: SparkSession, root: str) -> DataFrame:
 
     stored = stage_log_table(_events(spark, root))
     batch = stage_log_lines(_landing(spark, root))
-    return stored.unionByName(batch).distinct()
+    return union_distinct(stored, batch)
 
 
 def log_day_backfill(spark: SparkSession, root: str, run_dates: list[str] | None = None) -> DataFrame:

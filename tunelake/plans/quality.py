@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tunelake.functions import blank_to_null
+from tunelake.operators import union_all
 from tunelake.schemas import REQUIRED
 
 
@@ -23,10 +24,7 @@ def table_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
     """One row per table: its row count, repeats included."""
     parts = [df.agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(name).alias("table_name"), "row_count")
              for name, df in tables.items()]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    return union_all(*parts)
 
 
 def has_rows(tables: Mapping[str, DataFrame]) -> DataFrame:
@@ -36,10 +34,7 @@ def has_rows(tables: Mapping[str, DataFrame]) -> DataFrame:
         .select(F.lit(name).alias("table_name"), (F.col("_n") > 0).alias("has_rows"))
         for name, df in tables.items()
     ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    return union_all(*parts)
 
 
 def require_rows(report: DataFrame) -> DataFrame:
@@ -71,10 +66,7 @@ def null_audit(tables: Mapping[str, DataFrame], required: Mapping[str, list[str]
         parts.append(stacked.select(
             F.lit(name).alias("table_name"), F.col("_c.column_name"), "entries", F.col("_c.null_count"),
         ))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    return union_all(*parts)
 
 
 def quality_gate(report: DataFrame, fail_on_null: bool = False) -> DataFrame:
@@ -151,10 +143,7 @@ def orphan_keys(fact: DataFrame, dims: Mapping[str, DataFrame]) -> DataFrame:
         missing = f.join(d, f[key] == d["_k"], "left_anti")
         text = F.date_format(key, "yyyy-MM-dd HH:mm:ss.SSS") if key == "start_time" else F.col(key).cast("string")
         parts.append(missing.select("songplay_id", F.lit(dim).alias("dimension"), text.alias("key_value")))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    return union_all(*parts)
 
 
 def catalog_duplicate_keys(catalog: DataFrame) -> DataFrame:
@@ -200,10 +189,7 @@ def column_statistics(df: DataFrame) -> DataFrame:
             F.countDistinct(col).alias("distinct_count"),
             longest.cast("int").alias("max_length"),
         ).select(F.lit(c).alias("column_name"), "row_count", "null_count", "distinct_count", "max_length"))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    return union_all(*parts)
 
 
 __all__ = [
