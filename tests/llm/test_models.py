@@ -2,6 +2,7 @@
 
 import hashlib
 import random
+import textwrap
 
 import tiktoken
 from pyspark.sql import functions as F
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 from tunelake.llm.byte_bpe import SPLIT, detokenize, round_trips, tokenize, transducer
 from tunelake.llm.decontamination import contaminated
 from tunelake.llm.jobs import quality_scores, vocabulary
-from tunelake.llm.licences import licence_notices, train_notices
+from tunelake.llm.licences import NOTICES, UNKNOWN, licence_notices, ordinary_lines, train_notices
 
 
 def test_leaks_copied_and_edited(spark, documents, sf001, prose, odd_docs, no_docs):
@@ -61,6 +62,31 @@ def test_notices_of_unlisted_families_are_unknown(spark, documents):
         assert found == {(i, n, "unknown") for i in range(len(notices)) for n in (0, 3)}
 
 
+def test_wrapped_notices_keep_their_family(spark, documents, prose):
+    """Every notice of every family, wrapped as in a source file's head, between other paragraphs."""
+    notices = [(family, n) for family, own in NOTICES.items() if family != UNKNOWN for n in own]
+    texts, families = [], []
+    for width in (60, 76, 120):
+        for mark in ("", "# ", " * "):
+            for family, notice in notices:
+                families.append(family)
+                texts.append("\n".join([prose(len(texts), 9), "", *(mark + line for line in textwrap.wrap(notice, width)), "", prose(7, 9)]))
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    found = [(r.doc_id, r.licence) for r in licence_notices(docs, train_notices(documents)).collect()]
+    assert sorted(found) == list(enumerate(families))
+
+
+def test_ordinary_lines_are_those_with_the_smallest_hashes(spark, prose):
+    """From all parts of long lines, each different line once."""
+    long = "x" * 2000 + "y" * 2000 + "z"
+    texts = [prose(i, 5) + "\n \n" + prose(i + 1, 5) for i in range(900)] + [long, None, ""]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    lines = {line for t in texts[:900] for line in t.split("\n") if line.strip()} | {"x" * 2000, "y" * 2000, "z"}
+    assert set(ordinary_lines(docs, 5000)) == lines
+    hashed = spark.createDataFrame([(x,) for x in lines], "line string").orderBy(F.xxhash64("line")).limit(50).collect()
+    assert set(ordinary_lines(docs, 50)) == {r.line for r in hashed}
+
+
 def test_unknown_and_common_words_are_no_notices(spark, documents):
     draw = random.Random(6)
     texts = [" ".join(f"x{draw.randrange(10**9)}" for _ in range(1 + i % 400)) for i in range(2000)] + ["The.", "with", "Free"]

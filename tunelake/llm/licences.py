@@ -1,12 +1,14 @@
-"""Find licence notices, paragraph by paragraph, and name the licence family.
-
-A logistic regression over word unigrams and bigrams gives each paragraph a probability for
-every family and for plain text.  It is trained on the notices below, varied the way notices
-vary (cut short, embedded in other words), and on ordinary paragraphs of the documents at hand.
-Paragraphs that speak of licences or rights are no examples of plain text.  The probability from
-which a notice is believed is set on ordinary paragraphs left out of the training.  Every believed
-notice is reported: under its family where it resembles one of the family's own notices, and
-otherwise as ``unknown``, as are notices that name no family or one not listed here.
+"""Find licence notices, also those wrapped over several lines, and name the licence family.
+
+A logistic regression over word unigrams and bigrams gives each line a probability for every
+family and for plain text.  It is trained on the notices below, varied the way notices vary
+(cut short, wrapped, embedded in other words), and on ordinary lines of the documents at hand.
+Lines that speak of licences or rights are no examples of plain text.  The probability from
+which a notice is believed is set on ordinary lines left out of the training.
+
+Believed lines are also read together with the lines around them in their paragraph.  Where
+these resemble one of their family's notices more than a line does by itself, they are one
+notice, reported where it begins.  What resembles none either way is reported line by line as ``unknown``: notices that name no family or one not listed here.
 """
 
 from __future__ import annotations
@@ -24,69 +26,110 @@ from tunelake.llm.rows import id_column, mix, raw_texts, slices, word_hashes
 
 #: What a notice is called whose family is not known.
 UNKNOWN = "unknown"
+
+
+def gnu_notices(name: str, version: str, program: str = "program") -> list[str]:
+    """The three paragraphs that the GNU licences ask for in each file."""
+    return [
+        f"This {program} is free software: you can redistribute it and/or modify it under the terms of the {name} as published by "
+        f"the Free Software Foundation, either version {version} of the License, or (at your option) any later version.",
+        f"This {program} is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY; without even the implied warranty of "
+        f"MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE. See the {name} for more details.",
+        f"You should have received a copy of the {name} along with this {program}. If not, see <https://www.gnu.org/licenses/>.",
+        f"This work is licensed under the {name}, version {version}.",
+    ]
+
+
+def creative_commons(code: str, name: str) -> list[str]:
+    return [f"Licensed under CC {code} 4.0.", f"This work is licensed under a Creative Commons {name} 4.0 International License."]
+
+
 #: Usual wordings of licence notices, by family.
 NOTICES = {
     "Apache-2.0": [
         "Licensed under the Apache License, Version 2.0.",
-        "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file except in compliance with the License.",
+        "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file except in compliance with the License. "
+        "You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0",
+        "Unless required by applicable law or agreed to in writing, software distributed under the License is distributed on an \"AS IS\" BASIS, "
+        "WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied. See the License for the specific language governing "
+        "permissions and limitations under the License.",
         "SPDX-License-Identifier: Apache-2.0",
     ],
     "MIT": [
         "Released under the MIT License.",
         "This project is licensed under the MIT License.",
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files",
+        "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files "
+        "(the \"Software\"), to deal in the Software without restriction, including without limitation the rights to use, copy, modify, merge, "
+        "publish, distribute, sublicense, and/or sell copies of the Software, and to permit persons to whom the Software is furnished to do so, "
+        "subject to the following conditions:",
+        "The above copyright notice and this permission notice shall be included in all copies or substantial portions of the Software.",
         "SPDX-License-Identifier: MIT",
     ],
-    "GPL": [
-        "This work is licensed under the GNU General Public License, version 3.",
-        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation",
-        "SPDX-License-Identifier: GPL-3.0-or-later",
-    ],
+    "GPL": [*gnu_notices("GNU General Public License", "3"), "SPDX-License-Identifier: GPL-3.0-or-later"],
+    "LGPL": [*gnu_notices("GNU Lesser General Public License", "2.1", "library"), "SPDX-License-Identifier: LGPL-2.1-or-later"],
+    "AGPL": [*gnu_notices("GNU Affero General Public License", "3"), "SPDX-License-Identifier: AGPL-3.0-or-later"],
     "BSD": [
         "Released under the BSD License.",
         "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met",
+        "Redistributions of source code must retain the above copyright notice, this list of conditions and the following disclaimer.",
+        "Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the following disclaimer in the "
+        "documentation and/or other materials provided with the distribution.",
         "SPDX-License-Identifier: BSD-3-Clause",
     ],
+    "ISC": [
+        "Released under the ISC License.",
+        "License: ISC",
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, provided that "
+        "the above copyright notice and this permission notice appear in all copies.",
+        "SPDX-License-Identifier: ISC",
+    ],
     "MPL-2.0": [
         "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
+        "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was not distributed with this "
+        "file, You can obtain one at https://mozilla.org/MPL/2.0/.",
         "SPDX-License-Identifier: MPL-2.0",
     ],
-    "CC-BY": [
-        "Licensed under CC BY 4.0.",
-        "This work is licensed under a Creative Commons Attribution 4.0 International License.",
-    ],
-    "CC-BY-SA": [
-        "Licensed under CC BY-SA 4.0.",
-        "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.",
+    "EPL-2.0": [
+        "Licensed under the Eclipse Public License, version 2.0.",
+        "This program and the accompanying materials are made available under the terms of the Eclipse Public License 2.0 which is available at "
+        "https://www.eclipse.org/legal/epl-2.0/",
+        "SPDX-License-Identifier: EPL-2.0",
     ],
-    "CC-BY-NC": [
-        "Licensed under CC BY-NC 4.0.",
-        "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License.",
+    "Unlicense": [
+        "This is free and unencumbered software released into the public domain.",
+        "Anyone is free to copy, modify, publish, use, compile, sell, or distribute this software, either in source code form or as a compiled "
+        "binary, for any purpose, commercial or non-commercial, and by any means.",
+        "SPDX-License-Identifier: Unlicense",
     ],
+    "CC-BY": creative_commons("BY", "Attribution"),
+    "CC-BY-SA": creative_commons("BY-SA", "Attribution-ShareAlike"),
+    "CC-BY-NC": creative_commons("BY-NC", "Attribution-NonCommercial"),
+    "CC-BY-ND": creative_commons("BY-ND", "Attribution-NoDerivatives"),
     UNKNOWN: [
         "All rights reserved.",
         "Copyright (c) 2020 by the authors. All rights reserved.",
         "Copyright © 2020 the original author or authors.",
         "Copyright 2020 Example Company",
         "License: see the file LICENSE",
-        "License: ISC",
         "Alle Rechte vorbehalten.",
         "Tous droits réservés.",
         "Todos los derechos reservados.",
         "Tutti i diritti riservati.",
         "This work is in the public domain.",
         "No part of this publication may be reproduced without the prior written permission of the publisher.",
-        "Licensed under the Eclipse Public License, version 2.0.",
-        "Released under the ISC License.",
         "Distributed under the terms of the license in the LICENSE file.",
-        "SPDX-License-Identifier: Unlicense",
     ],
 }
 FAMILIES = list(NOTICES)
 PLAIN = len(FAMILIES)
 BUCKETS = 1 << 16
-#: Ordinary paragraphs used for training and for setting the limit, at most.
-ORDINARY = 3000
+#: Ordinary lines used for training and for setting the limit, at most; longer lines count as several.
+ORDINARY, LONGEST = 3000, 2000
+#: Words on one line of a wrapped notice, in the training.
+WRAPPED = 11
+#: Other lines between two believed ones, or around them, that may belong to the same notice.
+GAP = 2
 #: Head start of plain text: a paragraph of which no word is known is a notice once in ten.
 HEAD_START = np.append(np.zeros(PLAIN), np.log(9 * PLAIN))
 #: Wordings of rights and licences, which no example of plain text may hold.
@@ -121,11 +164,17 @@ def bigrams(line: bytes) -> set[tuple[bytes, bytes]]:
 
 
 def resemblance(line: bytes, family: int) -> float:
-    """How much of the family's best fitting notice, by word pairs, the paragraph holds."""
+    """How much of the family's best fitting notice, by word pairs, the line or paragraph holds."""
     own = bigrams(line)
     return max(len(own & known) / len(known) for known in TEMPLATES[family])
 
 
+def is_part(line: bytes, family: int) -> bool:
+    """Whether most word pairs of the line stand in one of the family's notices."""
+    own = bigrams(line)
+    return any(2 * len(own & known) > len(own) for known in TEMPLATES[family])
+
+
 TEMPLATES = [[bigrams(n.encode().translate(NORMAL)) for n in NOTICES[f]] for f in FAMILIES]
 
 
@@ -145,20 +194,39 @@ class NoticeModel:
 
 
 def _variants(notice: bytes, fill: list[bytes], random: np.random.Generator) -> Iterator[bytes]:
-    """The notice as it is, without its last words, and between other words."""
+    """The notice as it is, line by line as if wrapped, without its last words, and between other words."""
     words = notice.split()
+    if len(words) > 2 * WRAPPED:
+        yield from (b" ".join(words[i : i + WRAPPED]) for i in range(0, len(words) - WRAPPED // 2, WRAPPED // 3))
     for i in range(12):
         cut = words[: max(4, len(words) - int(random.integers(0, 3)))] if i else words
         around = [fill[k] for k in random.integers(0, len(fill), 2 * (i % 6))] if fill else []
         yield b" ".join([*around[: len(around) // 2], *cut, *around[len(around) // 2 :]])
 
 
+def ordinary_lines(docs: DataFrame, most: int) -> list[str]:
+    """At most ``most`` different lines, those with the smallest hashes of all; long lines come in pieces.
+
+    Twice as many are expected below the limit that the number of lines sets, so the cluster sends
+    no more than that whatever the size of ``docs``.
+    """
+    lines = docs.select(F.explode(F.split("text", "\n")).alias("line")).where("line rlike '[^ ]'")
+    pieces = lines.select(F.explode(F.regexp_extract_all("line", F.lit(f"(?s).{{1,{LONGEST}}}"), F.lit(0))).alias("line"))
+    hashed = pieces.select(F.xxhash64("line").alias("hash"), "line")
+    different = hashed.agg(F.approx_count_distinct("hash")).first()[0]
+    limit = min(2**63 - 1, 2 * most * 2**64 // max(different, 1) - 2**63)
+    drawn = hashed.where(F.col("hash") <= limit).distinct().collect()
+    return [r.line for r in sorted(drawn)[:most]]
+
+
 def train_notices(docs: DataFrame, ordinary: int = ORDINARY, rounds: int = 8) -> NoticeModel:
-    """Train on the notices and at most ``ordinary`` paragraphs of ``docs`` that are no notices."""
-    lines = docs.select(F.explode(F.split("text", "\n")).alias("line")).where("line rlike '[^ ]'").select(F.substring("line", 1, 2000).alias("line"))
-    # The last step on the cluster merges what the tasks offer, so only the sample reaches the driver.
-    drawn = lines.distinct().orderBy(F.xxhash64("line"), "line").limit(ordinary).repartition(1).collect()
-    sample = [line.encode().translate(NORMAL).replace(b"\n", b" ") for line in sorted(r.line for r in drawn)]
+    """Train on the notices and at most ``ordinary`` lines of ``docs`` that are no notices."""
+    return fit_notices(ordinary_lines(docs, ordinary), rounds)
+
+
+def fit_notices(lines: list[str], rounds: int = 8) -> NoticeModel:
+    """Train on the notices and those of ``lines`` that do not speak of licences or rights."""
+    sample = [line.encode().translate(NORMAL) for line in sorted(lines)]
     sample = [s for s in sample if not RIGHTS.search(s) and max(resemblance(s, f) for f in range(PLAIN)) < 0.2]
     random = np.random.default_rng(11)
     fill = [w for s in sample[:200] for w in s.split()]
@@ -188,17 +256,58 @@ def train_notices(docs: DataFrame, ordinary: int = ORDINARY, rounds: int = 8) ->
     return model
 
 
+def _together(lines: list[bytes], believed: list[int]) -> Iterator[list[int]]:
+    """Believed lines in groups: those of one paragraph with at most ``GAP`` lines between neighbours."""
+    group: list[int] = []
+    for at in believed:
+        if group and (at - group[-1] > GAP + 1 or not all(line.strip() for line in lines[group[-1] : at])):
+            yield group
+            group = []
+        group.append(at)
+    if group:
+        yield group
+
+
+def find_notices(lines: list[bytes], chances: np.ndarray, model: NoticeModel, alike: float) -> Iterator[tuple[int, str, float, float]]:
+    """Line, licence, probability and resemblance of each notice in one text, given its lines' probabilities."""
+    believed = [at for at in np.flatnonzero(1 - chances[:, PLAIN] >= model.believed).tolist() if lines[at].strip()]
+    for group in _together(lines, believed):
+        alone = {at: int(chances[at, :PLAIN].argmax()) for at in group}
+        held = {at: resemblance(lines[at], family) for at, family in alone.items()}
+        family, joined = PLAIN, 0.0
+        if min(held.values()) < 1:
+            first, last = group[0], group[-1]
+            while group[0] - first < GAP and first and lines[first - 1].strip():
+                first -= 1
+            while last - group[-1] < GAP and last + 1 < len(lines) and lines[last + 1].strip():
+                last += 1
+            whole = b" ".join(lines[first : last + 1])
+            family = int(model.probabilities([whole])[0, :PLAIN].argmax())
+            joined = resemblance(whole, family)
+        before = PLAIN  # family of the notice that a further line may go on with
+        for at in group:
+            chance = float(1 - chances[at, PLAIN])
+            fits = joined >= alike and joined > held[at] and is_part(lines[at], family)
+            if held[at] < max(alike, joined) and before < PLAIN and is_part(lines[at], before):
+                continue
+            if fits or held[at] >= alike:
+                before = family if fits else alone[at]
+                yield at, FAMILIES[before], chance, joined if fits else held[at]
+            else:
+                yield at, UNKNOWN, chance, held[at]
+
+
 FOUND = pa.schema([
     ("_id", pa.int64()), ("_key", pa.int64()), ("paragraph", pa.int64()), ("licence", pa.string()), ("probability", pa.float64()), ("resemblance", pa.float64()),
 ])
 
 
 def licence_notices(docs: DataFrame, model: NoticeModel, alike: float = 0.6) -> DataFrame:
-    """Every paragraph (line) of ``docs`` that is a licence notice.
+    """Every licence notice in ``docs``.
 
-    Returns ``_id``, ``_key``, ``doc_id``, ``paragraph`` (0-based line), ``licence`` (a family, or ``unknown``
-    where the paragraph holds less than ``alike`` of any notice of the family found),
-    ``probability`` and ``resemblance``.  Null and empty texts and blank lines hold none.
+    Returns ``_id``, ``_key``, ``doc_id``, ``paragraph`` (the 0-based line on which the notice begins),
+    ``licence`` (a family, or ``unknown`` where less than ``alike`` of any notice of the family found is
+    there), ``probability`` and ``resemblance``.  Null and empty texts and blank lines hold none.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
@@ -206,19 +315,13 @@ def licence_notices(docs: DataFrame, model: NoticeModel, alike: float = 0.6) ->
         model = shared.value
         for batch in slices(batches, size=1_000_000):
             texts = [t.translate(NORMAL).split(b"\n") for t in batch.column("text").to_pylist()]
-            lines = [line for text in texts for line in text]
-            sizes = np.array([len(t) for t in texts])
-            chances = model.probabilities(lines)
-            rows = []
-            for at in np.flatnonzero(1 - chances[:, PLAIN] >= model.believed).tolist():
-                if lines[at].strip():
-                    family = int(chances[at, :PLAIN].argmax())
-                    held = resemblance(lines[at], family)
-                    owner = int(np.searchsorted(np.cumsum(sizes), at, side="right"))
-                    rows.append({
-                        "_id": batch.column("_id")[owner], "_key": batch.column("_key")[owner], "paragraph": at - int(sizes[:owner].sum()),
-                        "licence": FAMILIES[family] if held >= alike else UNKNOWN, "probability": float(1 - chances[at, PLAIN]), "resemblance": held,
-                    })
+            chances = model.probabilities([line for text in texts for line in text])
+            ends = np.cumsum([len(t) for t in texts])
+            rows = [
+                dict(zip(FOUND.names, (batch.column("_id")[i], batch.column("_key")[i], *notice)))
+                for i, text in enumerate(texts)
+                for notice in find_notices(text, chances[ends[i] - len(text) : ends[i]], model, alike)
+            ]
             if rows:
                 yield pa.RecordBatch.from_pylist(rows, FOUND)
 
