@@ -52,17 +52,16 @@ def quality_rules(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def levelled_shards(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Documents rewritten from shards that hold whole sources into shards of equal size."""
+    """Documents stored in shards that hold whole sources, then brought to shards of equal size."""
     docs = read(spark, sf_dir, "documents").select("doc_id", "text", "source")
     size = lambda text: F.coalesce(F.octet_length(text), F.lit(0)).cast("bigint") + 1
-    path = scratch_dir(spark, "shards")
-    resharding.write_shards(docs, SHARDS, F.pmod(F.xxhash64("source"), F.lit(SHARDS)), size("text"), path)
-    rows = resharding.read_shards(spark, path, "doc_id bigint, text string, source string").select(
-        "doc_id", size("text").alias("size"), F.crc32(F.coalesce("text", F.lit("")).cast("binary")).alias("text_crc32"), "shard", "_file", "_place"
-    )
-    return resharding.number_slots(rows).select(
-        "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard")
-    )
+    by_source, levelled = scratch_dir(spark, "shards-by-source"), scratch_dir(spark, "shards-levelled")
+    resharding.write_shards(docs, F.pmod(F.xxhash64("source"), F.lit(SHARDS)), size("text"), by_source)
+    rows = resharding.level_shards(spark, by_source, docs.schema, SHARDS, size("_row.text"), levelled)
+    text = F.coalesce("_row.text", F.lit("")).cast("binary")
+    return resharding.number_slots(rows.select(
+        "_row.doc_id", size("_row.text").alias("size"), F.crc32(text).alias("text_crc32"), "shard", "_file", "_place"
+    )).select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
 
 
 def benchmark_leaks(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -1,9 +1,9 @@
 """Level shards by moving as few bytes as possible.
 
-The rows of each shard are dealt into blocks.  Only the blocks' sizes reach the driver, whose
-number is a parameter.  A minimum-cost flow from old shard sizes to new capacities says how
-many bytes go from where to where, blocks are picked to fill those transfers, and the shards
-are written anew; rows of all other blocks stay in their shard.
+Shards are folders, and each file in them holds a range of blocks: rows dealt by hash.  Only the
+blocks' sizes reach the driver, whose number is a parameter.  A minimum-cost flow from old
+shard sizes to new capacities says how many bytes go from where to where, blocks are picked file
+by file to fill those transfers, and only files that lose a block are written anew.
 """
 
 from __future__ import annotations
@@ -13,9 +13,12 @@ from collections import defaultdict
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, StructType
 
-#: Blocks per shard; a shard's size can be set to about one part in so many.
+#: Blocks per shard; a shard's size can be set to about one part in so many, and it has no more files.
 BLOCKS = 1024
+#: Bytes of rows in one file, about.
+FILE_BYTES = 256_000_000
 
 
 def cheapest_flow(supply: list[int], capacity: list[int], cost: list[list[int]]) -> dict[tuple[int, int], int]:
@@ -72,8 +75,8 @@ def level_capacities(sizes: list[int], shards: int) -> list[int]:
 def plan_transfers(blocks: list[tuple[int, int, int]], shards: int) -> dict[tuple[int, int], int]:
     """New shard of each (old shard, block) that moves, given (old shard, block, bytes).
 
-    Follows the minimum-cost flow.  Blocks go out largest first, each to the receiver that still
-    lacks most and has room for it, so the small ones fill what the large ones leave.
+    Follows the minimum-cost flow.  Blocks go out in their order, each to the first receiver with
+    room for it, so neighbours in a file move together and small blocks fill what is left.
     """
     old = max((s for s, _, _ in blocks), default=0) + 1
     sizes = [0] * max(old, shards)
@@ -86,45 +89,83 @@ def plan_transfers(blocks: list[tuple[int, int, int]], shards: int) -> dict[tupl
         if i != j:
             due[i][j] = units
     moves: dict[tuple[int, int], int] = {}
-    for shard, block, size in sorted(blocks, key=lambda b: (b[0], -b[2], b[1])):
-        open_ = due.get(shard)
-        if shard >= shards:  # the shard goes: everything leaves it
-            target = max(open_ or {0: 0}, key=lambda j: ((open_ or {0: 0})[j], -j))
-        elif open_:
-            target = max(open_, key=lambda j: (open_[j], -j))
-            if open_[target] < size:
-                continue
-        else:
-            continue
-        moves[shard, block] = target
-        if open_:
-            open_[target] -= size
+    for shard, block, size in sorted(blocks):
+        open_ = due[shard]
+        target = next((j for j, units in open_.items() if units >= size), None)
+        if target is None and shard >= shards:  # the shard goes: everything leaves it
+            target = max(open_ or [0], key=lambda j: (open_.get(j, 0), -j))
+        if target is not None:
+            moves[shard, block] = target
+            open_[target] = open_.get(target, 0) - size
     return moves
 
 
-def write_shards(rows: DataFrame, shards: int, old_shard: Column, size: Column, path: str, blocks: int = BLOCKS) -> None:
-    """Write ``rows`` under ``path`` as ``shards`` folders of nearly equal bytes.
+def _folder(columns: list[str]) -> str:
+    """The name before the number in a shard's folder: shard, or a longer one where a column has that name."""
+    name = "shard"
+    while name in map(str.lower, columns):
+        name = f"_{name}"
+    return name
+
+
+def _block(columns: list[str], blocks: int) -> Column:
+    return F.pmod(F.xxhash64(*[F.col(f"_row.`{c}`") for c in columns]), F.lit(blocks)).cast("int")
+
+
+def _write(placed: DataFrame, columns: list[str], path: str) -> None:
+    """Write ``_row`` into the folder of its ``_to``."""
+    folder = _folder(columns)
+    placed.select("_row.*", F.col("_to").alias(folder)).write.partitionBy(folder).parquet(path, compression="zstd")
 
-    ``old_shard`` (0, 1, ..; null: 0) tells where a row lies now and ``size`` its bytes.  Whole rows
-    move, so a shard can be off by about the size of a large row.  ``rows`` must have no column
-    named shard.  No shuffle: each task writes its rows into the folders they belong to.
+
+def write_shards(rows: DataFrame, shard: Column, size: Column, path: str, file_bytes: int = FILE_BYTES, blocks: int = BLOCKS) -> None:
+    """Write ``rows`` under ``path``, one folder for each ``shard`` (0, 1, ..; null: 0).
+
+    ``size`` gives a row's bytes.  A shard has as many files as ``file_bytes`` asks for, each written by one task.
     """
-    old = F.coalesce(old_shard.cast("int"), F.lit(0))
-    block = F.pmod(F.xxhash64(*rows.columns), F.lit(blocks)).cast("int")
-    sized = rows.select(old.alias("old"), block.alias("block"), size.cast("bigint").alias("size"))
-    sums = sized.groupBy("old", "block").agg(F.sum("size")).collect()  # at most old shards x blocks rows
-    moves = [(s, b, to) for (s, b), to in plan_transfers([tuple(r) for r in sums], shards).items()]
-    target = rows.sparkSession.createDataFrame(moves, "_old int, _block int, _to int")
-    placed = rows.select(F.struct("*").alias("_row"), old.alias("_old"), block.alias("_block")).join(
-        F.broadcast(target), ["_old", "_block"], "left"  # no larger than the sums
+    placed = rows.select(F.struct("*").alias("_row"), F.coalesce(shard.cast("int"), F.lit(0)).alias("_to"), size.alias("_size"))
+    sizes = {r[0]: r[1] or 0 for r in placed.groupBy("_to").agg(F.sum("_size")).collect()}  # one row per shard
+    files = [min(blocks, -(-sizes.get(s, 0) // file_bytes) or 1) for s in range(max(sizes, default=0) + 1)]
+    starts = [sum(files[:s]) for s in range(len(files))]
+    of_shard = lambda values: F.get(F.array(*map(F.lit, values)), F.col("_to"))
+    file = of_shard(starts) + F.floor(_block(rows.columns, blocks) * of_shard(files) / blocks)
+    _write(placed.repartitionById(sum(files), file.cast("int")), rows.columns, path)
+
+
+def read_shards(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """The written rows (``_row``) with their ``shard`` and their place in the files (``_file``, ``_place``)."""
+    folder = _folder(schema.names)
+    rows = spark.read.schema(StructType([*schema.fields]).add(folder, IntegerType())).parquet(path)
+    place = rows.metadataColumn("_metadata")
+    return rows.select(
+        F.struct(*[F.col(f"`{c}`") for c in schema.names]).alias("_row"), F.col(folder).alias("shard"),
+        place["file_path"].alias("_file"), place["row_index"].alias("_place"),
     )
-    placed.select("_row.*", F.coalesce("_to", "_old").alias("shard")).write.partitionBy("shard").parquet(path, compression="zstd")
 
 
-def read_shards(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """The written rows with ``shard`` and their place in the files (``_file``, ``_place``)."""
-    rows = spark.read.schema(f"{schema}, shard int").parquet(path)
-    return rows.select("*", F.col("_metadata.file_path").alias("_file"), F.col("_metadata.row_index").alias("_place"))
+def level_shards(spark: SparkSession, path: str, schema: StructType, shards: int, size: Column, new_path: str, blocks: int = BLOCKS) -> DataFrame:
+    """Bring the shards under ``path`` to ``shards`` shards of nearly equal bytes.
+
+    ``size`` gives the bytes of a ``_row``.  Whole rows move, so a shard can be off by about the size of a
+    large row.  Files that lose rows are written anew under ``new_path``; all others stay in use where
+    they are.  Returns the rows as ``read_shards`` does, from the files that now count.
+    """
+    old = read_shards(spark, path, schema)
+    block = _block(schema.names, blocks)
+    sums = old.groupBy("shard", block.alias("block"), "_file").agg(F.sum(size).cast("bigint").alias("size")).collect()  # shards x blocks rows
+    held: dict[tuple[int, int], int] = defaultdict(int)
+    for r in sums:
+        held[r.shard, r.block] += r.size
+    moves = plan_transfers([(*k, v) for k, v in held.items()], shards)
+    affected = sorted({r["_file"] for r in sums if (r.shard, r.block) in moves})
+    if not affected:
+        return old
+    target = spark.createDataFrame([(*k, to) for k, to in moves.items()], "shard int, _block int, _new int")
+    rewritten = old.where(F.col("_file").isin(affected)).withColumn("_block", block).join(
+        F.broadcast(target), ["shard", "_block"], "left"  # no larger than the sums
+    )
+    _write(rewritten.select("_row", F.coalesce("_new", "shard").alias("_to")), schema.names, new_path)
+    return old.where(~F.col("_file").isin(affected)).union(read_shards(spark, new_path, schema))
 
 
 def number_slots(rows: DataFrame) -> DataFrame:
