@@ -1,7 +1,7 @@
 """Level shards by moving as few bytes as possible.
 
-Shards are folders, and each file in them holds a range of blocks: rows dealt by hash.  Only the
-blocks' sizes reach the driver, whose number is a parameter.  A minimum-cost flow from old
+Shards are folders.  Their rows are ordered by a hash, of which each block and each file takes a
+range, so a file holds whole blocks or a block whole files.  Only the blocks' sizes reach the driver, whose number is a parameter.  A minimum-cost flow from old
 shard sizes to new capacities says how many bytes go from where to where, blocks are picked file
 by file to fill those transfers, and only files that lose a block are written anew.
 """
@@ -15,10 +15,12 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructType
 
-#: Blocks per shard; a shard's size can be set to about one part in so many, and it has no more files.
+#: Blocks per shard; a shard's size can be set to about one part in so many.
 BLOCKS = 1024
 #: Bytes of rows in one file, about.
 FILE_BYTES = 256_000_000
+#: Values of the hash that orders a shard's rows; no shard has more files.
+STEPS = 1 << 20
 
 
 def cheapest_flow(supply: list[int], capacity: list[int], cost: list[list[int]]) -> dict[tuple[int, int], int]:
@@ -108,8 +110,10 @@ def _folder(columns: list[str]) -> str:
     return name
 
 
-def _block(columns: list[str], blocks: int) -> Column:
-    return F.pmod(F.xxhash64(*[F.col(f"_row.`{c}`") for c in columns]), F.lit(blocks)).cast("int")
+def _range(columns: list[str], ranges: Column) -> Column:
+    """Which of equal ranges of the hash a ``_row`` falls into."""
+    step = F.pmod(F.xxhash64(*[F.col(f"_row.`{c}`") for c in columns]), F.lit(STEPS))
+    return F.floor(step * ranges / STEPS).cast("int")
 
 
 def _write(placed: DataFrame, columns: list[str], path: str) -> None:
@@ -118,18 +122,18 @@ def _write(placed: DataFrame, columns: list[str], path: str) -> None:
     placed.select("_row.*", F.col("_to").alias(folder)).write.partitionBy(folder).parquet(path, compression="zstd")
 
 
-def write_shards(rows: DataFrame, shard: Column, size: Column, path: str, file_bytes: int = FILE_BYTES, blocks: int = BLOCKS) -> None:
+def write_shards(rows: DataFrame, shard: Column, size: Column, path: str, file_bytes: int = FILE_BYTES) -> None:
     """Write ``rows`` under ``path``, one folder for each ``shard`` (0, 1, ..; null: 0).
 
     ``size`` gives a row's bytes.  A shard has as many files as ``file_bytes`` asks for, each written by one task.
     """
     placed = rows.select(F.struct("*").alias("_row"), F.coalesce(shard.cast("int"), F.lit(0)).alias("_to"), size.alias("_size"))
     sizes = {r[0]: r[1] or 0 for r in placed.groupBy("_to").agg(F.sum("_size")).collect()}  # one row per shard
-    files = [min(blocks, -(-sizes.get(s, 0) // file_bytes) or 1) for s in range(max(sizes, default=0) + 1)]
+    files = [min(STEPS, -(-sizes.get(s, 0) // file_bytes) or 1) for s in range(max(sizes, default=0) + 1)]
     starts = [sum(files[:s]) for s in range(len(files))]
     of_shard = lambda values: F.get(F.array(*map(F.lit, values)), F.col("_to"))
-    file = of_shard(starts) + F.floor(_block(rows.columns, blocks) * of_shard(files) / blocks)
-    _write(placed.repartitionById(sum(files), file.cast("int")), rows.columns, path)
+    file = of_shard(starts) + _range(rows.columns, of_shard(files))
+    _write(placed.repartitionById(sum(files), file), rows.columns, path)
 
 
 def read_shards(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
@@ -151,8 +155,8 @@ def level_shards(spark: SparkSession, path: str, schema: StructType, shards: int
     they are.  Returns the rows as ``read_shards`` does, from the files that now count.
     """
     old = read_shards(spark, path, schema)
-    block = _block(schema.names, blocks)
-    sums = old.groupBy("shard", block.alias("block"), "_file").agg(F.sum(size).cast("bigint").alias("size")).collect()  # shards x blocks rows
+    block = _range(schema.names, F.lit(blocks))
+    sums = old.groupBy("shard", block.alias("block"), "_file").agg(F.sum(size).cast("bigint").alias("size")).collect()  # one row per block or file
     held: dict[tuple[int, int], int] = defaultdict(int)
     for r in sums:
         held[r.shard, r.block] += r.size
