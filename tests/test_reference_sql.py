@@ -30,6 +30,7 @@ ODD_CASES = [
     "songplays_fact", "songs_dimension", "time_dimension", "users_dimension", "users_insert_ignore",
     "users_level_upsert", "artist_daily_plays", "listener_retention", "songplays_session_gaps",
     "station_daily_balance", "unmatched_play_causes", "user_level_changes",
+    "peak_concurrent_plays", "song_recommendations",
 ]
 
 

@@ -287,6 +287,16 @@ def songs_played_together(spark: SparkSession, root: str) -> DataFrame:
     return queries.songs_played_together(_fact_rows(spark, root))
 
 
+def song_recommendations(spark: SparkSession, root: str) -> DataFrame:
+    """Ten songs for each listener that they have not played yet."""
+    return queries.song_recommendations(_fact_rows(spark, root))
+
+
+def peak_concurrent_plays(spark: SparkSession, root: str) -> DataFrame:
+    """The most plays running at the same moment of each day."""
+    return listening.peak_concurrent_plays(_t(spark, root, "listen_events"))
+
+
 # ---------------------------------------------------------------- session tables and log clean-up
 
 

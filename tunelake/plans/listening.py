@@ -129,3 +129,36 @@ def station_daily_balance(trips: DataFrame) -> DataFrame:
     )
     so_far = Window.partitionBy("station_id").orderBy("day").rowsBetween(Window.unboundedPreceding, 0)
     return daily.withColumn("balance", F.sum(F.col("arrivals") - F.col("departures")).over(so_far))
+
+
+DAY_MS, MINUTE_MS = 86_400_000, 60_000
+
+
+def peak_concurrent_plays(events: DataFrame) -> DataFrame:
+    """Per UTC day: plays begun, the most plays running at one moment, and the first such moment.
+
+    Each play adds one when it begins and takes one away when it ends.  These changes are summed per
+    millisecond, then added up within each minute, on top of what the minutes and days before leave
+    running, so no task sorts more than the milliseconds of a minute.
+    """
+    once = plays(events).where("ts is not null and length >= 1 and length < double('infinity')").drop("src_file").distinct()
+    midnight = lambda at: (F.floor(at / DAY_MS) * DAY_MS).cast("bigint")
+    # A play of over three thousand years outlasts any log, and its end still fits the number.
+    end = F.col("ts") + F.floor(F.least("length", F.lit(1e11))).cast("bigint") * 1000
+    step = lambda at, change, begun: F.struct(at.alias("at"), F.lit(change).alias("change"), F.lit(begun).alias("begun"))
+    steps = once.select(F.inline(F.array(step(F.col("ts"), 1, 1), step(end, -1, 0), step(midnight(F.col("ts")), 0, 0))))
+    moments = steps.groupBy("at").agg(F.sum("change").alias("change"), F.sum("begun").alias("begun")).withColumns(
+        {"day": F.floor(F.col("at") / DAY_MS), "minute": F.floor(F.col("at") / MINUTE_MS)}
+    )
+
+    minutes = moments.groupBy("day", "minute").agg(F.sum("change").alias("change"))
+    days = minutes.groupBy("day").agg(F.sum("change").alias("change"))
+    earlier = lambda window: F.coalesce(F.sum("change").over(window.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    by_day = days.select("day", earlier(Window.orderBy("day")).alias("from_days"))  # one row per day
+    by_minute = minutes.select("day", "minute", earlier(Window.partitionBy("day").orderBy("minute")).alias("from_minutes"))
+    in_minute = F.sum("change").over(Window.partitionBy("day", "minute").orderBy("at"))
+    running = moments.withColumn("in_minute", in_minute).join(by_minute, ["day", "minute"]).join(by_day, "day")
+    most = F.max(F.struct((F.col("from_days") + F.col("from_minutes") + F.col("in_minute")).alias("peak"), (-F.col("at")).alias("sooner")))
+    return running.groupBy("day").agg(F.sum("begun").alias("plays"), most.alias("most")).where("plays > 0").select(
+        F.date_from_unix_date(F.col("day").cast("int")).alias("play_date"), "plays", "most.peak", epoch_ms_to_timestamp(-F.col("most.sooner")).alias("peak_at")
+    )

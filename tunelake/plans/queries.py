@@ -271,3 +271,19 @@ def songs_played_together(fact: DataFrame, companions: int = 10, part: int = 200
     best = shared.withColumn("position", rank).where(F.col("position") <= companions)
     totals = heard.groupBy("song_id").agg(F.count(F.lit(1)).alias("song_sessions"))
     return best.join(totals, "song_id").select("song_id", "position", "other_song_id", "shared_sessions", "song_sessions")
+
+
+def song_recommendations(fact: DataFrame, most: int = 10) -> DataFrame:
+    """For each user the songs they have not played that share most sessions with the songs they have.
+
+    ``points`` adds up the shared sessions over all known songs that suggest a song, and
+    ``because_song_id`` is the known song with the largest share.
+    """
+    known = fact.select("user_id", "song_id").distinct()
+    together = songs_played_together(fact).select("song_id", "other_song_id", "shared_sessions")
+    suggested = known.join(together, "song_id").groupBy("user_id", "other_song_id").agg(
+        F.sum("shared_sessions").alias("points"), F.min(F.struct(-F.col("shared_sessions"), "song_id"))["song_id"].alias("because_song_id")
+    ).withColumnRenamed("other_song_id", "song_id")
+    rank = F.row_number().over(Window.partitionBy("user_id").orderBy(F.desc("points"), "song_id"))
+    fresh = suggested.join(known, ["user_id", "song_id"], "left_anti").withColumn("position", rank)
+    return fresh.where(F.col("position") <= most).select("user_id", "position", "song_id", "points", "because_song_id")

@@ -713,6 +713,23 @@ ranked AS (SELECT *, CAST(row_number() OVER (PARTITION BY song_id ORDER BY share
 SELECT song_id, position, other_song_id, shared_sessions, song_sessions
 FROM ranked JOIN (SELECT song_id, count(*) AS song_sessions FROM heard GROUP BY song_id) USING (song_id) WHERE position <= 10"""
 
+SONG_RECOMMENDATIONS = f"""WITH {FACT_ROWS_CTE}, together AS ({SONGS_PLAYED_TOGETHER}),
+known AS (SELECT DISTINCT user_id, song_id FROM fact_rows),
+suggested AS (SELECT user_id, other_song_id AS song_id, CAST(sum(shared_sessions) AS BIGINT) AS points,
+    first(song_id ORDER BY shared_sessions DESC, song_id) AS because_song_id FROM known JOIN together USING (song_id) GROUP BY ALL)
+SELECT user_id, CAST(row_number() OVER (PARTITION BY user_id ORDER BY points DESC, song_id) AS INTEGER) AS position, song_id, points, because_song_id
+FROM suggested ANTI JOIN known USING (user_id, song_id) QUALIFY position <= 10"""
+
+# Counts the running plays at every moment at which a peak can begin.
+PEAK_CONCURRENT_PLAYS = """WITH once AS (SELECT DISTINCT * EXCLUDE (src_file) FROM listen_events
+  WHERE page = 'NextSong' AND ts IS NOT NULL AND length >= 1 AND isfinite(length)),
+runs AS (SELECT ts, ts + CAST(floor(length) AS BIGINT) * 1000 AS stop, ts // 86400000 AS day FROM once),
+moments AS (SELECT day, ts AS moment FROM runs UNION SELECT day, day * 86400000 FROM runs),
+counted AS (SELECT m.day, moment, count(r.ts) AS running FROM moments m LEFT JOIN runs r ON r.ts <= moment AND r.stop > moment GROUP BY ALL),
+peaks AS (SELECT day, max(running) AS peak, arg_max(moment, (running, -moment)) AS moment FROM counted GROUP BY day)
+SELECT DATE '1970-01-01' + CAST(day AS INTEGER) AS play_date, count(*) AS plays, any_value(peak) AS peak, epoch_ms(any_value(moment)) AS peak_at
+FROM runs JOIN peaks USING (day) GROUP BY day"""
+
 
 def reference_sql() -> dict[str, str]:
     """Every job that has reference SQL, by job name."""
