@@ -2,8 +2,8 @@
 
 Every text gets a few counts.  Texts that are too short or mostly repetition fail at once.  For
 the others, the statistics of each language and source are described by a centre and a
-covariance that outliers cannot pull: the minimum covariance determinant, found by refitting
-to the half of the documents that lie closest until it settles.  A document is rejected when
+covariance that outliers cannot pull much: a minimum covariance determinant fit that starts from the
+medians and refits, a fixed number of times, to the three quarters of the documents that lie closest.  A document is rejected when
 its Mahalanobis distance from its own group is too large.
 
 A few documents say little about their source.  Each estimate is therefore a weighted mean of
@@ -33,7 +33,8 @@ COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
 MEASURES = {"length": 1.0, "word_length": 0.25, "symbols": 0.4, "capitals": 0.5, "repeats": 0.25, "lines": 0.25, "twins": 0.15}
 #: Share of a group that the fit must describe, and how often it is refitted.
 CORE, REFITS = 0.75, 4
-#: Squared distance beyond which a document is rejected: one in a thousand if all were normal.
+#: Squared distance beyond which a document is rejected.  One in a thousand normal documents lies
+#: beyond it by their true covariance, about one in a hundred by that of the closest three quarters.
 FARTHEST = 24.3
 #: Parts in which a group meets its shape, so that one holding most documents is spread out.
 SALTS = 32
