@@ -14,29 +14,34 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def _pick(df: DataFrame, keys: Sequence[str], order: Sequence[Column | str], greatest: bool) -> DataFrame:
-    keys = list(keys)
-    order_exprs = [F.col(o) if isinstance(o, str) else o for o in order]
-    rest = [c for c in df.columns if c not in keys]
-    fields = [e.alias(f"_o{i}") for i, e in enumerate(order_exprs)] + [F.col(c) for c in rest]
+def _pick(df: DataFrame, keys: Sequence[str], order: Sequence[Column | str], greatest: bool, columns: Sequence[str] | None) -> DataFrame:
+    keys, columns = list(keys), list(columns or df.columns)
+    fields, found = [], {}
+    for i, o in enumerate(order):
+        fields.append((F.col(o) if isinstance(o, str) else o).alias(f"_o{i}"))
+        if isinstance(o, str):
+            found.setdefault(o, f"_o{i}")
+    rest = [c for c in df.columns if c not in keys and c not in found]
+    # Columns after the last one asked for can break no tie that shows.
+    needed = max((i + 1 for i, c in enumerate(rest) if c in columns), default=0)
+    fields += [F.col(c) for c in rest[:needed]]
     agg = F.max if greatest else F.min
     picked = df.groupBy(*keys).agg(agg(F.struct(*fields)).alias("_pick"))
-    return picked.select(*[F.col(k) for k in keys], *[F.col(f"_pick.{c}").alias(c) for c in rest]).select(
-        *df.columns
-    )
+    return picked.select(*[F.col(c) if c in keys else F.col(f"_pick.{found.get(c, c)}").alias(c) for c in columns])
 
 
-def keep_greatest(df: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
+def keep_greatest(df: DataFrame, keys: Sequence[str], order: Sequence[Column | str], columns: Sequence[str] | None = None) -> DataFrame:
     """One row per key: the greatest by ``order`` (nulls lowest), then by the other columns.
 
-    Ties on every column are identical rows, so the result is deterministic.
+    Ties on every column are identical rows, so the result is deterministic.  ``columns`` names
+    those to return, all by default; fewer need less data moved.
     """
-    return _pick(df, keys, order, greatest=True)
+    return _pick(df, keys, order, True, columns)
 
 
-def keep_least(df: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
+def keep_least(df: DataFrame, keys: Sequence[str], order: Sequence[Column | str], columns: Sequence[str] | None = None) -> DataFrame:
     """One row per key: the least by ``order`` (nulls first), then by the other columns."""
-    return _pick(df, keys, order, greatest=False)
+    return _pick(df, keys, order, False, columns)
 
 
 def remove_duplicates(df: DataFrame, keys: Sequence[str]) -> DataFrame:
