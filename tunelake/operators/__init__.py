@@ -3,6 +3,7 @@
 from tunelake.operators.aggregates import group_facts, top_k
 from tunelake.operators.basic import key_lookup, preview, register_views, union_all, union_distinct
 from tunelake.operators.dedupe import (
+    deal_out,
     keep_greatest,
     keep_least,
     removal_report,
@@ -22,7 +23,7 @@ from tunelake.operators.matching import (
 from tunelake.operators.merge import insert_ignore, upsert_columns, upsert_rows
 
 __all__ = [
-    "anti_join", "enrich_left", "group_facts",
+    "anti_join", "deal_out", "enrich_left", "group_facts",
     "insert_ignore", "keep_greatest", "keep_least", "match_equal", "match_exact", "match_like",
     "match_title", "match_title_artist", "removal_report", "remove_duplicates", "semi_join",
     "sequential_id", "surrogate_id", "top_k", "upsert_columns", "upsert_rows", "key_lookup", "preview",

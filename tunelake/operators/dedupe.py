@@ -44,6 +44,18 @@ def keep_least(df: DataFrame, keys: Sequence[str], order: Sequence[Column | str]
     return _pick(df, keys, order, False, columns)
 
 
+def deal_out(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
+    """Bring rows that are equal on ``columns`` (default: all) into the same task.
+
+    For grouping wide rows that hardly repeat: grouped where they are read, a task would hold its
+    whole part of the input to find next to nothing.  Decimal fractions are left out, as grouping
+    equates some that differ.
+    """
+    kinds = dict(df.dtypes)
+    exact = [c for c in columns or df.columns if not any(k in kinds[c] for k in ("double", "float", "map<", "variant"))]
+    return df.repartition(*exact) if exact else df
+
+
 def remove_duplicates(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Rows with a non-null key become their distinct set; rows with a null key stay as they are.
 
