@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tunelake.functions import epoch_ms_to_timestamp
-from tunelake.operators import match_title_artist
+from tunelake.operators import deal_out, match_title_artist
 from tunelake.plans.star import plays, with_user_id
 
 
@@ -141,7 +141,8 @@ def peak_concurrent_plays(events: DataFrame) -> DataFrame:
     millisecond, then added up within each minute, on top of what the minutes and days before leave
     running, so no task sorts more than the milliseconds of a minute.
     """
-    once = plays(events).where("ts is not null and length >= 1 and length < double('infinity')").drop("src_file").distinct()
+    timed = plays(events).where("ts is not null and length >= 1 and length < double('infinity')").drop("src_file")
+    once = deal_out(timed).distinct()
     midnight = lambda at: (F.floor(at / DAY_MS) * DAY_MS).cast("bigint")
     # A play of over three thousand years outlasts any log, and its end still fits the number.
     end = F.col("ts") + F.floor(F.least("length", F.lit(1e11))).cast("bigint") * 1000
