@@ -7,6 +7,8 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tunelake.operators.dedupe import deal_out
+
 
 def union_all(*frames: DataFrame) -> DataFrame:
     """Concatenate frames by column name; columns missing from a frame are null."""
@@ -18,7 +20,7 @@ def union_all(*frames: DataFrame) -> DataFrame:
 
 def union_distinct(*frames: DataFrame) -> DataFrame:
     """Concatenate frames by column name, then drop identical rows."""
-    return union_all(*frames).distinct()
+    return deal_out(union_all(*frames)).distinct()
 
 
 def key_lookup(df: DataFrame, **equalities) -> DataFrame:
