@@ -4,12 +4,14 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
-from tunelake.operators import keep_greatest, sequential_id, union_distinct
+from tunelake.operators import deal_out, keep_greatest, match_like, sequential_id, union_distinct
 from tunelake.plans import queries
-from tunelake.plans.loads import write_event_extract
+from tunelake.plans.loads import FILLED_KEY, NATURAL_KEY, one_row_per_key, without_keys, write_event_extract, write_keyed
+from tunelake.plans.store import TableStore
 from tunelake.schemas import LOG_RECORD
 from tunelake.session import scratch_dir
 from tunelake.sinks import write_partitioned
+from tunelake.streaming.log_stream import dedupe_batch
 
 
 def _plan(df) -> str:
@@ -82,3 +84,19 @@ def test_distinct_rows_are_dealt_out_before_they_are_compared(spark):
     assert both.count() == 3
     plan = _plan(both)
     assert plan.count("Exchange") == 1 and "HashAggregate" not in plan[plan.index("Exchange"):]
+
+
+def test_new_plays_are_moved_once_to_be_chosen_and_compared(spark):
+    rows = spark.createDataFrame(
+        [(5, 1, 7, "S1", None, "free"), (5, 1, 7, "S1", None, "paid"), (5, None, 7, "S1", "A1", "free"), (5, 2, 7, "S1", "A1", "free")],
+        "ts bigint, session_id int, user_id int, song_id string, artist_id string, level string").select(
+        F.timestamp_millis("ts").alias("start_time"), "*", F.lit("here").alias("location"), F.lit("agent").alias("user_agent"))
+    stored = rows.where("session_id IS NULL OR artist_id IS NULL")
+    size = "spark.sql.autoBroadcastJoinThreshold"
+    spark.conf.set(size, "-1")
+    try:
+        new = without_keys(one_row_per_key(deal_out(rows, FILLED_KEY)), stored, NATURAL_KEY)
+        assert _plan(new).count("Exchange hashpartitioning") == 2
+        assert [(r.session_id, r.artist_id) for r in new.collect()] == [(2, "A1")]
+    finally:
+        spark.conf.unset(size)
