@@ -86,6 +86,21 @@ def test_distinct_rows_are_dealt_out_before_they_are_compared(spark):
     assert plan.count("Exchange") == 1 and "HashAggregate" not in plan[plan.index("Exchange"):]
 
 
+def test_equal_rows_are_looked_for_on_their_own_dates_only(spark):
+    out, day = scratch_dir(spark, "deduped"), 86_400_000
+
+    def batch(*days, file):
+        log = _log(spark, 1).drop("ts", "src_file")
+        return log.crossJoin(spark.createDataFrame([(d * day if d is not None else None,) for d in days], "ts bigint")).withColumn("src_file", F.lit(file))
+
+    dedupe_batch(batch(1, 1, 20, None, file="b"), out)
+    # A file made up to be unreadable: a batch without rows of that date must not open it.
+    spark.createDataFrame([("no table",)], "value string").coalesce(1).write.text(f"{out}/event_date=1970-01-11")
+    dedupe_batch(batch(1, 20, 21, None, file="a"), out)
+    dates = [f"{out}/event_date={d}" for d in ("1970-01-02", "1970-01-21", "1970-01-22", "__HIVE_DEFAULT_PARTITION__")]
+    assert sorted((r.ts or 0, r.src_file) for r in spark.read.parquet(*dates).collect()) == [(0, "b"), (day, "b"), (20 * day, "b"), (21 * day, "a")]
+
+
 def test_new_plays_are_moved_once_to_be_chosen_and_compared(spark):
     rows = spark.createDataFrame(
         [(5, 1, 7, "S1", None, "free"), (5, 1, 7, "S1", None, "paid"), (5, None, 7, "S1", "A1", "free"), (5, 2, 7, "S1", "A1", "free")],

@@ -14,6 +14,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from tunelake.functions import epoch_ms_to_timestamp
+from tunelake.operators import deal_out
 from tunelake.plans import star
 from tunelake.plans.store import TableStore
 from tunelake.plans.user_state import merge_into_users, state_of_plays
@@ -77,25 +78,24 @@ def _event_date(df: DataFrame) -> DataFrame:
     return df.withColumn("event_date", F.to_date(epoch_ms_to_timestamp("ts")))
 
 
-def dedupe_batch(batch: DataFrame, out: str, horizon_days: int = 4) -> None:
+def dedupe_batch(batch: DataFrame, out: str) -> None:
     """Write the batch's rows not seen before, one per group, carrying the smallest src_file.
 
-    Earlier output is the state: only its event dates within ``horizon_days`` of the
-    batch (and the rows without ts) are read, so state stays bounded by event time.
-    Rewriting a replayed batch finds its own rows already stored and adds nothing.
+    Earlier output is the state: only the event dates that the batch has rows of are read (equal rows
+    have one date), so state stays bounded by event time.  Batch and state are grouped together, in
+    one shuffle.  Rewriting a replayed batch finds its own rows already stored and adds nothing.
     """
     spark = batch.sparkSession
-    groups = _event_date(batch.groupBy(*_DEDUPE_KEY).agg(F.min("src_file").alias("src_file")))
-    span = groups.agg(F.min("event_date"), F.max("event_date")).first()
-    stored = spark.read.parquet(out) if path_exists(spark, out) else None
-    new = groups
-    if stored is not None:
-        near = F.col("event_date").isNull()
-        if span[0] is not None:
-            near = near | F.col("event_date").between(F.date_sub(F.lit(span[0]), horizon_days), F.lit(span[1]))
-        seen = stored.where(near).select(*_DEDUPE_KEY)
-        new = groups.join(seen, [groups[c].eqNullSafe(seen[c]) for c in _DEDUPE_KEY], "left_anti")
-    new.write.mode("append").partitionBy("event_date").parquet(out)
+    rows = batch.select(*_DEDUPE_KEY, "src_file", F.lit(False).alias("_stored"))
+    if path_exists(spark, out):
+        dates = [r[0] for r in _event_date(batch).select("event_date").distinct().collect()]
+        near = F.col("event_date").isin([d for d in dates if d is not None])
+        if None in dates:
+            near = near | F.col("event_date").isNull()
+        seen = spark.read.parquet(out).where(near).select(*_DEDUPE_KEY, F.lit(None).cast("string").alias("src_file"), F.lit(True).alias("_stored"))
+        rows = rows.unionByName(seen)
+    groups = deal_out(rows, _DEDUPE_KEY).groupBy(*_DEDUPE_KEY).agg(F.min("src_file").alias("src_file"), F.max("_stored").alias("_stored"))
+    _event_date(groups.where(~F.col("_stored")).drop("_stored")).write.mode("append").partitionBy("event_date").parquet(out)
 
 
 def start_log_dedupe(stream: DataFrame, out: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
