@@ -86,6 +86,18 @@ def test_distinct_rows_are_dealt_out_before_they_are_compared(spark):
     assert plan.count("Exchange") == 1 and "HashAggregate" not in plan[plan.index("Exchange"):]
 
 
+def test_plays_are_joined_once_whatever_kinds_of_patterns_there_are(spark):
+    path = scratch_dir(spark, "plays")
+    plays = [("ab", "x", 1), ("ab", "x", 2), ("cd", "x%", 3), (None, "x", 4)]
+    spark.createDataFrame(plays, "song string, artist string, ts int").write.parquet(path)
+    catalog = spark.createDataFrame([("ab", "x", "S1"), ("ab", "x", "S1"), ("a_", "x", "S2"), ("cd", "x%", "S3"), ("%b", "%", "S4"), (None, "x", "S5")],
+                                    "title string, artist_name string, song_id string")
+    found = match_like(spark.read.parquet(path), catalog, ["song_id"])
+    assert _plan(found).count("ts:int") == 1
+    assert sorted((r.ts, r.song_id) for r in found.collect()) == [
+        (1, "S1"), (1, "S1"), (1, "S2"), (1, "S4"), (2, "S1"), (2, "S1"), (2, "S2"), (2, "S4"), (3, "S3")]
+
+
 def test_equal_rows_are_looked_for_on_their_own_dates_only(spark):
     out, day = scratch_dir(spark, "deduped"), 86_400_000
 
