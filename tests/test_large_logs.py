@@ -127,3 +127,10 @@ def test_new_plays_are_moved_once_to_be_chosen_and_compared(spark):
         assert [(r.session_id, r.artist_id) for r in new.collect()] == [(2, "A1")]
     finally:
         spark.conf.unset(size)
+
+
+def test_rows_that_lie_by_partition_are_written_where_they_are(spark):
+    path = scratch_dir(spark, "months")
+    rows = spark.range(0, 120, 1, 6).select("id", F.floor(F.col("id") / 60).alias("month"))
+    write_partitioned(rows, path, ["month"], spread=False)
+    assert spark.read.parquet(path).select(F.input_file_name()).distinct().count() == 6
