@@ -98,6 +98,15 @@ def test_plays_are_joined_once_whatever_kinds_of_patterns_there_are(spark):
         (1, "S1"), (1, "S1"), (1, "S2"), (1, "S4"), (2, "S1"), (2, "S1"), (2, "S2"), (2, "S4"), (3, "S3")]
 
 
+def test_rows_partitioned_by_their_bucket_columns_are_stored_as_they_lie(spark):
+    place = scratch_dir(spark, "together")
+    store = TableStore(spark, "keyed_together", place)
+    rows = spark.range(200).select((F.col("id") % 40).alias("k"), "id").repartition(5, "k")
+    stored = write_keyed(store, rows, "keyed", ["k"], ["id"], 5, together=True)
+    assert stored.select(F.input_file_name()).distinct().count() == 5
+    assert stored.count() == 200 and "Exchange" not in _plan(stored.groupBy("k").count())
+
+
 def test_equal_rows_are_looked_for_on_their_own_dates_only(spark):
     out, day = scratch_dir(spark, "deduped"), 86_400_000
 
