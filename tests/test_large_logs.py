@@ -6,11 +6,21 @@ from pyspark.sql import functions as F
 
 from tunelake.operators import deal_out, keep_greatest, match_like, sequential_id, union_distinct
 from tunelake.plans import queries
-from tunelake.plans.loads import FILLED_KEY, NATURAL_KEY, one_row_per_key, without_keys, write_event_extract, write_keyed
+from tunelake.plans.loads import (
+    FILLED_KEY,
+    NATURAL_KEY,
+    merge_batch,
+    one_row_per_key,
+    reset_star_tables,
+    without_keys,
+    write_event_extract,
+    write_keyed,
+)
 from tunelake.plans.store import TableStore
-from tunelake.schemas import LOG_RECORD
+from tunelake.schemas import LOG_RECORD, SONG_RECORD
 from tunelake.session import scratch_dir
 from tunelake.sinks import write_partitioned
+from tunelake.sources.json_records import log_load_errors, stage_log_lines, store_checked_log
 from tunelake.streaming.log_stream import dedupe_batch
 
 
@@ -143,3 +153,41 @@ def test_rows_that_lie_by_partition_are_written_where_they_are(spark):
     rows = spark.range(0, 120, 1, 6).select("id", F.floor(F.col("id") / 60).alias("month"))
     write_partitioned(rows, path, ["month"], spread=False)
     assert spark.read.parquet(path).select(F.input_file_name()).distinct().count() == 6
+
+
+def test_a_merge_adds_rows_and_rewrites_none(spark):
+    store = TableStore(spark, "merge_adds", scratch_dir(spark, "merge-adds"))
+    reset_star_tables(store)
+    known = {"song_id": F.lit("S1"), "title": F.sha2(F.lit("3"), 512), "artist_id": F.lit("A1"), "artist_name": F.lit("x")}
+    catalog = spark.range(1).select(*[known.get(f.name, F.lit(None)).cast(f.dataType).alias(f.name) for f in SONG_RECORD.fields], F.lit("f").alias("src_file"))
+    merge_batch(store, _log(spark, 5), catalog)
+    files = {t: set(store.read(t).inputFiles()) for t in ("songs", "artists", "time")}
+    merge_batch(store, _log(spark, 8), catalog)
+    assert all(old <= set(store.read(t).inputFiles()) for t, old in files.items())
+    assert [store.count(t) for t in files] == [1, 1, 8]
+
+
+def test_rows_to_number_are_chosen_where_they_are_ordered(spark):
+    rows = spark.createDataFrame([(1, "b"), (1, "a"), (None, "c"), (2, "d"), (2, "d")], "k int, v string")
+    seen = []
+
+    def choose(df):
+        kept = df.groupBy("k").agg(F.min("v").alias("v"))
+        seen.append(_plan(kept))
+        return kept
+
+    numbered = sequential_id(rows, ["k"], "n", partitions=3, choose=choose)
+    assert sorted((r.n, r.k, r.v) for r in numbered.collect()) == [(1, None, "c"), (2, 1, "a"), (3, 2, "d")]
+    assert seen[0].count("Exchange") == 1
+
+
+def test_records_and_errors_of_a_log_come_from_one_reading(spark):
+    """Lines made up for the test: a good one, a bad number, a malformed one."""
+    lines = spark.createDataFrame([("landing/log_data/a.json", n, line) for n, line in enumerate(
+        ['{"TS": 5, "song": " ", "userId": "7"}', '{"ts": "soon", "song": "x"}', "{ts"], 1)], "path string, line_no int, line string")
+    records, errors = store_checked_log(lines, scratch_dir(spark, "checked"))
+    assert "from_json" not in _plan(records) and "from_json" not in _plan(errors)
+    expected = stage_log_lines(lines, keep=("path", "line_no")).select(*records.columns)
+    assert sorted(map(str, records.collect())) == sorted(map(str, expected.collect())) and records.count() == 2
+    assert sorted(map(str, errors.collect())) == sorted(map(str, log_load_errors(lines).collect())) and errors.count() == 2
+

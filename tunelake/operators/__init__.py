@@ -20,12 +20,12 @@ from tunelake.operators.matching import (
     match_title_artist,
     semi_join,
 )
-from tunelake.operators.merge import insert_ignore, upsert_columns, upsert_rows
+from tunelake.operators.merge import insert_ignore, unseen_rows, upsert_columns, upsert_rows
 
 __all__ = [
     "anti_join", "deal_out", "enrich_left", "group_facts",
     "insert_ignore", "keep_greatest", "keep_least", "match_equal", "match_exact", "match_like",
     "match_title", "match_title_artist", "removal_report", "remove_duplicates", "semi_join",
-    "sequential_id", "surrogate_id", "top_k", "upsert_columns", "upsert_rows", "key_lookup", "preview",
+    "sequential_id", "surrogate_id", "top_k", "unseen_rows", "upsert_columns", "upsert_rows", "key_lookup", "preview",
     "register_views", "union_all", "union_distinct",
 ]

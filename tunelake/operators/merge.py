@@ -16,6 +16,19 @@ from pyspark.sql import functions as F
 from tunelake.operators.dedupe import keep_greatest, keep_least
 
 
+def unseen_rows(
+    target: DataFrame,
+    batch: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[Column | str],
+) -> DataFrame:
+    """The first batch row (the least by ``order``) of each key that is not yet in the target."""
+    keys = list(keys)
+    first = keep_least(batch.select(*target.columns, *[c for c in batch.columns if c not in target.columns]),
+                       keys, order).select(*target.columns)
+    return first.join(target.select(*keys), keys, "left_anti")
+
+
 def insert_ignore(
     target: DataFrame,
     batch: DataFrame,
@@ -27,11 +40,7 @@ def insert_ignore(
     Target rows never change, and applying the same batch again changes nothing.
     ``order`` ranks the batch rows of one key; the least row is inserted.
     """
-    keys = list(keys)
-    first = keep_least(batch.select(*target.columns, *[c for c in batch.columns if c not in target.columns]),
-                       keys, order).select(*target.columns)
-    new = first.join(target.select(*keys), keys, "left_anti")
-    return target.unionByName(new)
+    return target.unionByName(unseen_rows(target, batch, keys, order))
 
 
 def upsert_columns(

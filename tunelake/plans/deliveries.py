@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from tunelake.plans.loads import merge_batch
 from tunelake.plans.store import TableStore
 from tunelake.schemas import FACT_COLUMNS, LOG_STAGE_COLUMNS
-from tunelake.sources.json_records import log_load_errors, stage_log_lines, stage_song_lines
+from tunelake.session import remove_folder, scratch_dir
+from tunelake.sources.json_records import stage_song_lines, store_checked_log
 
 DELIVERY = "delivery string, complete boolean, first_id bigint, end_id bigint, rejected_lines bigint"
 
@@ -22,9 +23,8 @@ def delivered_songs(lines: DataFrame) -> DataFrame:
     return stage_song_lines(lines).withColumnRenamed("file_path", "src_file")
 
 
-def delivered_events(lines: DataFrame) -> DataFrame:
-    """Log records of the delivered files, in the log's columns, with their line."""
-    staged = stage_log_lines(lines, keep=("path", "line_no"))
+def delivered_events(staged: DataFrame) -> DataFrame:
+    """Staged log records of the delivered files, in the log's columns, with their line."""
     return staged.withColumnsRenamed({new: raw for raw, new, _ in LOG_STAGE_COLUMNS} | {"path": "src_file"})
 
 
@@ -49,13 +49,18 @@ def load_delivery(store: TableStore, delivery: str, lines: DataFrame, catalog: D
     else:
         first = record.first_id
     if record is None or not record.complete:
-        merge_batch(store, delivered_events(lines), delivered_songs(lines), catalog)
-        errors = log_load_errors(lines).withColumn("delivery", F.lit(delivery))
+        # Every table takes its part of the delivery, so the files are parsed once and stored as read.
+        staging = scratch_dir(spark, "delivery")
+        staged, errors = store_checked_log(lines, f"{staging}/log")
+        delivered_songs(lines).write.parquet(f"{staging}/songs")
+        merge_batch(store, delivered_events(staged), spark.read.parquet(f"{staging}/songs"), catalog)
+        errors = errors.withColumn("delivery", F.lit(delivery))
         if not store.exists("rejected_input") or store.read("rejected_input").where(F.col("delivery") == delivery).isEmpty():
             store.write(errors, "rejected_input", "append")
         rejected = store.read("rejected_input").where(F.col("delivery") == delivery).select("path", "line_no").distinct().count()
         end = (store.read("songplays").agg(F.max("songplay_id")).first()[0] or 0) + 1
         store.write(spark.createDataFrame([(delivery, True, first, end, rejected)], DELIVERY), "deliveries", "append")
+        remove_folder(spark, staging)
     else:
         end = record.end_id
     return store.read("songplays").where((F.col("songplay_id") >= first) & (F.col("songplay_id") < end)).select(*FACT_COLUMNS)
